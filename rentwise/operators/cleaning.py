@@ -35,7 +35,8 @@ class RangeRepair(ColumnEstimator):
     def _fit(self, df: DataFrame) -> "RangeRepairModel":
         c = q(self.column).cast("double")
         valid = (c > self.low) & (c <= self.high)
-        fill = df.agg(F.percentile(F.when(valid, c), F.lit(0.5))).first()[0]
+        plausible = df.select(F.when(valid, c).alias(self.column))
+        fill = column_quantiles(plausible, [self.column], [0.5])[self.column][0]
         return RangeRepairModel(self.column, self.low, self.high, fill)
 
 
@@ -247,11 +248,11 @@ class Standardizer(ColumnEstimator):
 class StandardizerModel(FittedModel):
     def __init__(self, params: dict[str, tuple[float | None, float | None]]):
         super().__init__()
-        self.params = params
+        self.scaling = params
 
     def _transform(self, df: DataFrame) -> DataFrame:
         exprs = {}
-        for c, (m, s) in self.params.items():
+        for c, (m, s) in self.scaling.items():
             if c not in df.columns:
                 continue
             x = q(c).cast("double")
@@ -264,5 +265,5 @@ class StandardizerModel(FittedModel):
         return _replace(df, exprs)
 
     def report(self, spark) -> DataFrame:
-        return spark.createDataFrame([(c, m, s) for c, (m, s) in self.params.items()],
+        return spark.createDataFrame([(c, m, s) for c, (m, s) in self.scaling.items()],
                                      "column_name string, mean double, std double")

@@ -22,6 +22,16 @@ from rentwise.plans.common import (
     with_host_age,
     with_tier,
 )
+from rentwise.plans.sqlparts import (
+    BAND_LABELS,
+    DISTANCE,
+    HOST_AGE,
+    HOST_TYPE,
+    PRICE,
+    PRICED_WITH_QUARTILES,
+    TIER_LABELS as TIER_LABELS_SQL,
+    band,
+)
 from rentwise.sources.tables import FILE_ORDER, scratch_path
 
 
@@ -197,3 +207,102 @@ def feature_engineering_job(spark: SparkSession, data_dir: str, out_dir: str | N
         "overwrite").parquet(f"{out_dir}/host_age")
     return spark.read.parquet(f"{out_dir}/enriched").select(*FEATURE_COLUMNS)
 
+
+
+# ------------------------------------------------------------ SQL statements of the reports
+
+PRICE_QUARTILES_SQL = f"""
+WITH p AS (SELECT {PRICE} AS price FROM listings)
+SELECT CAST(count(price) AS BIGINT) AS n, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS q2,
+       quantile_cont(price, 0.75) AS q3 FROM p
+"""
+
+TIER_PRICE_STATS_SQL = f"""
+WITH {PRICED_WITH_QUARTILES},
+s AS (SELECT tier, avg(price_num) AS mean_price, median(price_num) AS median_price,
+             CAST(count(price_num) AS BIGINT) AS count FROM t GROUP BY tier)
+SELECT lab.tier, CAST(lab.tier_order AS INTEGER) AS tier_order, s.mean_price, s.median_price,
+       CAST(coalesce(s.count, 0) AS BIGINT) AS count
+FROM {TIER_LABELS_SQL} LEFT JOIN s ON s.tier = lab.tier
+"""
+
+DISTANCE_PRICE_STATS_SQL = f"""
+WITH d AS (SELECT {PRICE} AS price, {band(DISTANCE)} AS dist_bucket FROM listings),
+s AS (SELECT dist_bucket, avg(price) AS mean_price, median(price) AS median_price,
+             CAST(count(price) AS BIGINT) AS count FROM d WHERE dist_bucket IS NOT NULL GROUP BY dist_bucket)
+SELECT lab.dist_bucket, CAST(lab.band_order AS INTEGER) AS band_order, s.mean_price, s.median_price,
+       CAST(coalesce(s.count, 0) AS BIGINT) AS count
+FROM {BAND_LABELS} LEFT JOIN s ON s.dist_bucket = lab.dist_bucket
+"""
+
+HOST_TYPE_PRICE_STATS_SQL = f"""
+WITH h AS (SELECT {PRICE} AS price, {HOST_TYPE} AS host_type FROM listings)
+SELECT host_type, avg(price) AS mean_price, median(price) AS median_price, CAST(count(price) AS BIGINT) AS count,
+       stddev_samp(price) AS std_price
+FROM h GROUP BY host_type
+"""
+
+AMENITY_WORDS_SQL = "(VALUES ('Washer'), ('Dryer'), ('Wifi'), ('Kitchen'), ('Heating'), ('Air conditioning')) AS w(amenity)"
+
+AMENITY_PREVALENCE_SQL = f"""
+SELECT w.amenity, 100.0 * sum(CASE WHEN strpos(l.amenities, w.amenity) > 0 THEN 1 ELSE 0 END) / count(*) AS percent
+FROM listings l, {AMENITY_WORDS_SQL}
+GROUP BY w.amenity
+"""
+
+AMENITY_PRICE_PREMIUM_SQL = f"""
+WITH f AS (SELECT w.amenity, {PRICE} AS price,
+                  CASE WHEN strpos(l.amenities, w.amenity) > 0 THEN 1 ELSE 0 END AS flag
+           FROM listings l, {AMENITY_WORDS_SQL}),
+m AS (SELECT amenity, avg(CASE WHEN flag = 1 THEN price END) AS mean_with,
+             avg(CASE WHEN flag = 0 THEN price END) AS mean_without FROM f GROUP BY amenity)
+SELECT amenity, mean_with, mean_without,
+       CASE WHEN mean_without <> 0 THEN (mean_with - mean_without) / mean_without * 100 END AS premium
+FROM m
+"""
+
+GROUP_PRICE_CONTRASTS_SQL = f"""
+WITH {PRICED_WITH_QUARTILES},
+g AS (SELECT avg(CASE WHEN tier = '顶级' THEN price_num END) AS top,
+             avg(CASE WHEN tier = '廉价' THEN price_num END) AS budget,
+             avg(CASE WHEN {band(DISTANCE)} = '0-2km' THEN price_num END) AS near,
+             avg(CASE WHEN {band(DISTANCE)} = '10-20km' THEN price_num END) AS far,
+             avg(CASE WHEN {HOST_TYPE} = '老房东' THEN price_num END) AS veteran,
+             avg(CASE WHEN {HOST_TYPE} = '新房东' THEN price_num END) AS new FROM t)
+SELECT 'tier' AS contrast, CASE WHEN budget <> 0 THEN top / budget END AS value FROM g
+UNION ALL SELECT 'distance', CASE WHEN far <> 0 THEN near / far END FROM g
+UNION ALL SELECT 'host', CASE WHEN new <> 0 THEN (veteran / new - 1) * 100 END FROM g
+"""
+
+PRICE_CORRELATIONS_SQL = f"""
+WITH d AS (SELECT {PRICE} AS price, {DISTANCE} AS dist, CAST({HOST_AGE} AS DOUBLE) AS age FROM listings)
+SELECT 'dist_to_center' AS variable, CAST(regr_count(price, dist) AS BIGINT) AS n,
+       CASE WHEN regr_count(price, dist) >= 2 AND regr_sxx(price, dist) > 0 AND regr_syy(price, dist) > 0
+            THEN regr_sxy(price, dist) / sqrt(regr_sxx(price, dist) * regr_syy(price, dist)) END AS r FROM d
+UNION ALL
+SELECT 'host_age_years', CAST(regr_count(price, age) AS BIGINT),
+       CASE WHEN regr_count(price, age) >= 2 AND regr_sxx(price, age) > 0 AND regr_syy(price, age) > 0
+            THEN regr_sxy(price, age) / sqrt(regr_sxx(price, age) * regr_syy(price, age)) END FROM d
+"""
+
+PRICE_DISTANCE_TREND_SQL = f"""
+WITH d AS (SELECT {PRICE} AS price, {DISTANCE} AS dist FROM listings)
+SELECT CAST(regr_count(price, dist) AS BIGINT) AS n,
+       CASE WHEN regr_count(price, dist) >= 2 AND regr_sxx(price, dist) > 0 THEN regr_slope(price, dist) END AS slope,
+       CASE WHEN regr_count(price, dist) >= 2 AND regr_sxx(price, dist) > 0 THEN regr_intercept(price, dist) END
+           AS intercept
+FROM d
+"""
+
+NEIGHBOURHOOD_MEDIAN_RANKING_SQL = f"""
+WITH m AS (SELECT neighbourhood_cleansed, median({PRICE}) AS median_price FROM listings
+           WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed)
+SELECT neighbourhood_cleansed, median_price,
+       CAST(row_number() OVER (ORDER BY median_price DESC NULLS LAST, neighbourhood_cleansed) AS INTEGER) AS rank
+FROM m
+"""
+
+HOST_AGE_DISTRIBUTION_SQL = f"""
+SELECT {HOST_AGE} AS host_age_years, CAST(count(*) AS BIGINT) AS rows FROM listings
+WHERE {HOST_AGE} IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 10
+"""

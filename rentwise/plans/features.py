@@ -18,6 +18,7 @@ from rentwise.functions import (
     property_suffix,
 )
 from rentwise.plans.common import listings, score_listings
+from rentwise.plans.sqlparts import DISTANCE, HOST_AGE, HOST_DATE, HOST_TYPE, PRICE, band
 
 
 def amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,68 @@ def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         complete = complete & F.col(c).isNotNull()
     return df.groupBy("last_scraped").agg(F.count(F.lit(1)).alias("rows"),
                                           F.count_if(complete).alias("complete_rows"))
+
+
+# ------------------------------------------------------------ SQL statements of the derivations
+
+
+PARSE_PRICE_TEXT_SQL = f"""
+SELECT price AS price_text, {PRICE} AS price, CAST(count(*) AS BIGINT) AS rows
+FROM listings WHERE price IS NOT NULL GROUP BY price
+"""
+
+PRICED_LISTINGS_SQL = f"""
+SELECT id, last_scraped, price AS price_text, {PRICE} AS price FROM listings WHERE {PRICE} IS NOT NULL
+"""
+
+COMPLETE_FEATURE_ROWS_SQL = f"""
+SELECT last_scraped, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {PRICE} IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL
+            AND beds IS NOT NULL AND accommodates IS NOT NULL AND latitude IS NOT NULL
+            AND longitude IS NOT NULL) AS BIGINT) AS complete_rows
+FROM listings GROUP BY last_scraped
+"""
+
+HOST_TENURE_DAYS_SQL = f"""
+SELECT host_since, CAST(date_diff('day', {HOST_DATE}, DATE '2025-09-14') AS INTEGER) AS host_tenure_days
+FROM (SELECT DISTINCT host_since FROM listings WHERE host_since IS NOT NULL)
+"""
+
+HOST_AGE_AND_TYPE_SQL = f"""
+SELECT host_since, {HOST_AGE} AS host_age_years, {HOST_TYPE} AS host_type
+FROM (SELECT DISTINCT host_since FROM listings)
+"""
+
+DISTANCE_TO_CENTER_BAND_SQL = f"""
+SELECT latitude, longitude, {DISTANCE} AS dist_to_center, {band(DISTANCE)} AS dist_bucket
+FROM (SELECT DISTINCT latitude, longitude FROM listings)
+"""
+
+AMENITY_FLAGS_SQL = """
+SELECT id,
+       CASE WHEN strpos(amenities, 'Washer') > 0 THEN 1 ELSE 0 END AS has_washer,
+       CASE WHEN strpos(amenities, 'Dryer') > 0 THEN 1 ELSE 0 END AS has_dryer,
+       CASE WHEN strpos(amenities, 'Wifi') > 0 THEN 1 ELSE 0 END AS has_wifi,
+       CASE WHEN strpos(amenities, 'Kitchen') > 0 THEN 1 ELSE 0 END AS has_kitchen,
+       CASE WHEN strpos(amenities, 'Heating') > 0 THEN 1 ELSE 0 END AS has_heating,
+       CASE WHEN strpos(amenities, 'Air conditioning') > 0 THEN 1 ELSE 0 END AS has_air_conditioning
+FROM score_listings
+"""
+
+SPLIT_PROPERTY_TYPE_SQL = """
+WITH d AS (SELECT DISTINCT property_type FROM listings),
+t AS (SELECT property_type, coalesce(property_type, 'nan') AS txt FROM d)
+SELECT property_type,
+       coalesce(nullif(regexp_extract(txt, '^(Entire|Private|Shared|Room)', 1), ''), 'Unknown') AS prefix,
+       regexp_replace(regexp_replace(txt, '^(Entire|Private|Shared|Room)\\s*', ''), '\\s+in\\s+.*$', '') AS suffix
+FROM t
+"""
+
+PARSE_AMENITY_LIST_SQL = """
+WITH pieces AS (
+  SELECT id, trim(unnest(string_split(
+           replace(replace(regexp_replace(amenities, '^[\\[\\]]+|[\\[\\]]+$', '', 'g'), '"', ''), '''', ''),
+           ','))) AS amenity
+  FROM score_listings WHERE amenities IS NOT NULL)
+SELECT DISTINCT id, amenity FROM pieces
+"""

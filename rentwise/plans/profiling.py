@@ -83,3 +83,9 @@ def approximate_category_screen(spark: SparkSession, data_dir: str) -> DataFrame
 def room_type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share of listings by room type (nulls left out)."""
     return profiling.value_counts(listings(spark, data_dir), "room_type")
+
+
+ROOM_TYPE_VALUE_COUNTS_SQL = """
+SELECT room_type, CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM listings WHERE room_type IS NOT NULL GROUP BY room_type
+"""
