@@ -280,7 +280,8 @@ class CategoryEncoderModel(FittedModel):
             if m == "one_hot":
                 levels = e["levels"]
                 src = rare_one_hot_input(c, e["frequent"]) if e.get("merge_rare") else c
-                cols += one_hot_exprs(src, e["prefix"], levels)
+                dummies = one_hot_exprs(src, e["prefix"], levels)
+                cols += [d.alias(name) for d, name in zip(dummies, e["outputs"])]
             elif m == "label":
                 cols.append(map_lookup(c, e["codes"], -1, "int").alias(e["outputs"][0]))
             elif m == "binary":
@@ -292,7 +293,8 @@ class CategoryEncoderModel(FittedModel):
                 src = rare_merge_expr(c, e["frequent"], null_to_other=False) if e.get("merge_rare") else c
                 cols.append(map_lookup(src, e["codes"], 0.0, "double").alias(e["outputs"][0]))
             elif m == "custom":
-                cols += property_type_exprs(e["column"], e["fitted"], e["prefix"], e["outputs"][-1])
+                parts = property_type_exprs(e["column"], e["fitted"], e["prefix"], e["outputs"][-1])
+                cols += [p.alias(name) for p, name in zip(parts, e["outputs"])]
         return cols
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -315,6 +317,23 @@ class CategoryEncoderModel(FittedModel):
         return cls(state["entries"], state["keep"])
 
 
+def unique_output_names(entries: list[dict], keep: list[str]) -> None:
+    """Make output names unique ignoring case (Spark resolves names case-insensitively).
+
+    A later clash gets ``_2``, ``_3``, ... appended; the first keeps its name.
+    """
+    seen = {k.lower() for k in keep}
+    for e in entries:
+        names = []
+        for n in e["outputs"]:
+            cand, i = n, 2
+            while cand.lower() in seen:
+                cand, i = f"{n}_{i}", i + 1
+            seen.add(cand.lower())
+            names.append(cand)
+        e["outputs"] = names
+
+
 def _active_session():
     from pyspark.sql import SparkSession
 
@@ -378,6 +397,7 @@ class CardinalityEncoder:
                 e = _frequency_entry(col, s, method.endswith("rare_merge"), f"{col}_freq_encoded")
             e.update({"summary_method": method, "unique_values": k})
             entries.append(e)
+        unique_output_names(entries, self.keep)
         return CategoryEncoderModel(entries, self.keep)
 
 
@@ -437,7 +457,6 @@ class ConfiguredEncoder:
                               self.target if has_target else None, self.order_col if needs_order else None)
         g = target_mean(df, self.target) if has_target else None
         entries = []
-        taken: set[str] = set()
         for p in plan:
             col, s = p.column, stats.get(p.column)
             if p.method == "one_hot":
@@ -452,16 +471,19 @@ class ConfiguredEncoder:
                 e = _frequency_entry(col, s, False, col)
             elif p.method == "custom":
                 fitted = fit_property_type(df, col)
-                prefix = "room_type"
-                names = [f"{prefix}_{v}" for v in fitted["prefix_levels"]]
-                if taken & set(names):
-                    prefix = f"{col}_room_type"
-                    names = [f"{prefix}_{v}" for v in fitted["prefix_levels"]]
-                e = {"column": col, "method": "custom", "fitted": fitted, "prefix": prefix,
-                     "outputs": names + [f"{col}_suffix_freq" if prefix != "room_type" else "property_suffix_freq"]}
+                e = {"column": col, "method": "custom", "fitted": fitted, "prefix": "room_type",
+                     "outputs": [f"room_type_{v}" for v in fitted["prefix_levels"]] + ["property_suffix_freq"]}
             else:
                 raise ValueError(f"unknown encoding method {p.method!r} for {col}")
             e.update({"unique_values": p.unique_values, "configured": p.configured})
-            taken |= set(e["outputs"])
             entries.append(e)
+        # Room-kind dummies of the custom encoding may clash with the room_type
+        # dummies (both can make room_type_Other): prefix the custom ones then.
+        others = {n.lower() for e in entries if e["method"] != "custom" for n in e["outputs"]}
+        for e in entries:
+            if e["method"] == "custom" and others & {n.lower() for n in e["outputs"]}:
+                e["prefix"] = f"{e['column']}_room_type"
+                e["outputs"] = [f"{e['prefix']}_{v}" for v in e["fitted"]["prefix_levels"]] + \
+                    [f"{e['column']}_suffix_freq"]
+        unique_output_names(entries, self.keep)
         return CategoryEncoderModel(entries, self.keep)
