@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.base import ColumnEstimator, FittedModel
 from rentwise.operators.profiling import skew_table
-from rentwise.operators.stats import column_quantiles, q
+from rentwise.operators.stats import column_counts, column_quantiles, q
 
 
 def _replace(df: DataFrame, exprs: dict) -> DataFrame:
@@ -95,12 +95,12 @@ class IqrClip(ColumnEstimator):
 
     def _fit(self, df: DataFrame) -> "IqrClipModel":
         cols = self._columns(df)
-        quart = column_quantiles(df, cols, [0.25, 0.75])
-        counts = df.agg(*[F.count(q(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first() if cols else None
+        counts = column_counts(df, cols)
+        quart = column_quantiles(df, cols, [0.25, 0.75], counts=counts)
         fences = {}
-        for i, c in enumerate(cols):
+        for c in cols:
             q1, q3 = quart[c]
-            n = counts[f"n{i}"]
+            n = counts[c][1]
             if q1 is None:
                 fences[c] = (None, None, None, None, False)
                 continue
@@ -144,10 +144,10 @@ class MedianImputer(ColumnEstimator):
 
     def _fit(self, df: DataFrame) -> "MedianImputerModel":
         cols = self._columns(df)
-        med = column_quantiles(df, cols, [0.5])
-        nulls = df.agg(*[F.count_if(q(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)]).first() if cols else None
+        counts = column_counts(df, cols)
+        med = column_quantiles(df, cols, [0.5], counts=counts)
         return MedianImputerModel({c: med[c][0] for c in cols},
-                                  {c: int(nulls[f"z{i}"]) for i, c in enumerate(cols)})
+                                  {c: counts[c][0] - counts[c][1] for c in cols})
 
 
 class MedianImputerModel(FittedModel):

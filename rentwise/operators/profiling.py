@@ -71,20 +71,26 @@ def all_null_column_names(df: DataFrame, cols: list[str] | None = None) -> list[
 
 
 def numeric_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of each numeric column."""
+    """Count, mean, sample std, min, interpolated quartiles and max of each numeric column.
+
+    Moments come from one grouped aggregate over the unpivoted columns; the
+    quartiles from :func:`column_quantiles`, which never holds a very wide
+    column in one task.
+    """
+    from rentwise.operators.stats import column_quantiles
+
     cols = numeric_columns(df) if cols is None else cols
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = q(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.percentile(x, probs).alias(f"p{i}")]
-    agg = df.agg(*aggs)
-    entries = [(c, {"count": F.col(f"n{i}"), "mean": F.col(f"m{i}"), "std": F.col(f"s{i}"),
-                    "min": F.col(f"lo{i}"), "p25": F.col(f"p{i}")[0], "p50": F.col(f"p{i}")[1],
-                    "p75": F.col(f"p{i}")[2], "max": F.col(f"hi{i}")})
-               for i, c in enumerate(cols)]
-    return _rows_of_one(agg, entries)
+    spark = df.sparkSession
+    quart = column_quantiles(df, cols, [0.25, 0.5, 0.75])
+    qdf = spark.createDataFrame([(c, *[None if x is None else float(x) for x in quart[c]]) for c in cols],
+                                "column_name string, p25 double, p50 double, p75 double")
+    v = F.col("value")
+    moments = long_format(df, cols).groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    return (_column_list(df, cols).join(moments, "column_name", "left").join(qdf, "column_name", "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std",
+                    "min", "p25", "p50", "p75", "max"))
 
 
 def _column_list(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -104,13 +110,14 @@ def text_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def skew_table(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, skew, minimum) for ``cols`` in one aggregate."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = q(c).cast("double")
-        aggs += [sample_skew(x).alias(f"k{i}"), F.min(x).alias(f"lo{i}")]
-    agg = df.agg(*aggs)
-    return _rows_of_one(agg, [(c, {"skew": F.col(f"k{i}"), "minimum": F.col(f"lo{i}")}) for i, c in enumerate(cols)])
+    """(column_name, skew, minimum) for ``cols``: one grouped aggregate over the unpivoted columns.
+
+    A handful of aggregate expressions grouped by column name keeps the job in
+    generated code whatever the number of columns.
+    """
+    v = F.col("value")
+    stats = long_format(df, cols).groupBy("column_name").agg(sample_skew(v).alias("skew"), F.min(v).alias("minimum"))
+    return _column_list(df, cols).join(stats, "column_name", "left").select("column_name", "skew", "minimum")
 
 
 def skew_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -170,18 +177,32 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return counted.select(col, "rows", F.try_divide(F.col("rows"), F.lit(total)).alias("share"))
 
 
+def _sketch_distinct(df: DataFrame, cols: list[str], rsd: float) -> dict[str, int]:
+    """HyperLogLog estimate of distinct non-null values per column, as one grouped aggregate.
+
+    The columns are unpivoted and sketched per column name: one sketch
+    expression whatever the number of columns, partial sketches merged after a
+    shuffle of one small buffer per column and partition.
+    """
+    if not cols:
+        return {}
+    long = long_format(df, cols, "string")
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
+    found = {r["column_name"]: int(r["estimate"]) for r in est.collect()}
+    return {c: found.get(c, 0) for c in cols}
+
+
 def approximate_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02,
                          wide_at: int = 200) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values per text column, and a wide flag.
 
-    One aggregate with fixed-size sketches and no shuffle of values. A column
-    whose estimate reaches ``wide_at`` cannot be a low-cardinality category.
+    Sketches have a fixed size, so no values are shuffled. A column whose
+    estimate reaches ``wide_at`` cannot be a low-cardinality category.
     """
     cols = string_columns(df) if cols is None else cols
-    agg = df.agg(*[F.approx_count_distinct(q(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    rows = _rows_of_one(agg, [(c, {"estimate": F.col(f"d{i}")}) for i, c in enumerate(cols)])
-    return rows.select("column_name", F.col("estimate").cast("bigint").alias("estimate"),
-                       (F.col("estimate") >= wide_at).alias("wide"))
+    est = _sketch_distinct(df, cols, rsd)
+    return df.sparkSession.createDataFrame(
+        [(c, est[c], est[c] >= wide_at) for c in cols], "column_name string, estimate bigint, wide boolean")
 
 
 def distinct_counts(df: DataFrame, cols: list[str], max_unique: int | None = None,
@@ -198,10 +219,10 @@ def distinct_counts(df: DataFrame, cols: list[str], max_unique: int | None = Non
     candidates = list(cols)
     out: dict[str, int | None] = {}
     if max_unique is not None:
-        est = df.agg(*[F.approx_count_distinct(q(c), screen_rsd).alias(f"d{i}") for i, c in enumerate(cols)]).first()
+        est = _sketch_distinct(df, cols, screen_rsd)
         candidates = []
-        for i, c in enumerate(cols):
-            if est[f"d{i}"] >= 2 * max_unique:
+        for c in cols:
+            if est[c] >= 2 * max_unique:
                 out[c] = None
             else:
                 candidates.append(c)

@@ -66,11 +66,25 @@ def pearson(x: Column, y: Column) -> Column:
 PERCENTILE_BUFFER_LIMIT = 2_000_000
 
 
+def column_counts(df: DataFrame, cols: list[str], rsd: float = 0.05) -> dict[str, tuple[int, int, int]]:
+    """(rows, non-null values, estimated distinct values) per column, in one grouped job."""
+    if not cols:
+        return {}
+    v = F.col("value")
+    stats = long_format(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(v).alias("n"), F.approx_count_distinct(v, rsd).alias("d"))
+    found = {r["column_name"]: (int(r["rows"]), int(r["n"]), int(r["d"])) for r in stats.collect()}
+    return {c: found.get(c, (0, 0, 0)) for c in cols}
+
+
 def column_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                     buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> dict[str, list[float | None]]:
+                     buffer_limit: int = PERCENTILE_BUFFER_LIMIT,
+                     counts: dict[str, tuple[int, int, int]] | None = None) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles (position p*(n-1)) of non-null values per column.
 
     Returns ``{column: [q(p) for p in probs]}``; an all-null column gives Nones.
+    ``counts`` from :func:`column_counts` saves the sketch pass when the
+    caller needs the counts anyway.
     Columns with few distinct values use one ``percentile`` aggregate for all
     of them; columns with very many use :func:`rank_quantiles`, which never
     holds a column's values in one task.
@@ -78,15 +92,17 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     if not cols:
         return {}
     probs = [float(p) for p in probs]
-    distinct = df.agg(*[F.approx_count_distinct(q(c), 0.05).alias(c) for c in cols]).first().asDict()
+    counts = counts if counts is not None else column_counts(df, cols)
+    distinct = {c: counts[c][2] for c in cols}
     small = [c for c in cols if distinct[c] <= buffer_limit]
     large = [c for c in cols if distinct[c] > buffer_limit]
     out: dict[str, list] = {}
     if small:
-        row = df.agg(*[F.percentile(q(c).cast("double"), F.array(*[F.lit(p) for p in probs])).alias(c)
-                       for c in small]).first().asDict()
+        qs = long_format(df, small).groupBy("column_name").agg(
+            F.percentile("value", F.array(*[F.lit(p) for p in probs])).alias("qs"))
+        found = {r["column_name"]: r["qs"] for r in qs.collect()}
         for c in small:
-            out[c] = list(row[c]) if row[c] is not None else [None] * len(probs)
+            out[c] = list(found[c]) if found.get(c) is not None else [None] * len(probs)
     if large:
         ranked = rank_quantiles(long_format(df, large), ["column_name"], probs)
         out.update({k[0]: vals for k, vals in ranked.items()})

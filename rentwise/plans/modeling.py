@@ -287,7 +287,7 @@ def feature_validation_model_job(spark: SparkSession, data_dir: str, out_dir: st
     out = spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(imp)],
                                 "feature string, importance double, rank int")
     out.write.mode("overwrite").parquet(f"{out_dir}/importance")
-    return spark.read.parquet(f"{out_dir}/importance")
+    return spark.read.parquet(f"{out_dir}/importance").orderBy("rank")
 
 
 def log_scale_holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
