@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.operators.stats import column_quantiles, pearson, q
+from rentwise.operators.stats import column_quantiles, grouped_quantiles, pearson, q
 
 
 def price_stats_by(df: DataFrame, group_col: str, price: str = "price", std: bool = False) -> DataFrame:
     """Mean, interpolated median and count of non-null prices per group (null groups left out)."""
-    p = q(price)
-    aggs = [F.avg(p).alias("mean_price"), F.percentile(p, F.lit(0.5)).alias("median_price"),
-            F.count(p).alias("count")]
-    if std:
-        aggs.append(F.stddev_samp(p).alias("std_price"))
-    return df.where(q(group_col).isNotNull()).groupBy(q(group_col).alias(group_col)).agg(*aggs)
+    keyed = df.where(q(group_col).isNotNull()).select(q(group_col).alias(group_col), q(price).alias("__p"))
+    moments = keyed.groupBy(group_col).agg(F.avg("__p").alias("mean_price"), F.count("__p").alias("count"),
+                                           *([F.stddev_samp("__p").alias("std_price")] if std else []))
+    medians = grouped_quantiles(keyed, [group_col], "__p", [0.5]).select(
+        group_col, F.col("qs")[0].alias("median_price"))
+    cols = [group_col, "mean_price", "median_price", "count"] + (["std_price"] if std else [])
+    return moments.join(medians, group_col, "left").select(*cols)
 
 
 def ordered_by_labels(spark: SparkSession, stats: DataFrame, key: str, labels: list[tuple[str, int]],
@@ -121,8 +122,7 @@ def box_stats(df: DataFrame, grouping: str, group: Column, price: str = "price")
     """
     p = q(price)
     base = df.select(group.cast("string").alias("group"), p.alias("__p")).where(F.col("__p").isNotNull())
-    quart = base.groupBy("group").agg(
-        F.percentile("__p", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
+    quart = grouped_quantiles(base, ["group"], "__p", [0.25, 0.5, 0.75])
     quart = quart.select("group", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                          F.col("qs")[2].alias("q3"))
     fences = quart.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lf"),

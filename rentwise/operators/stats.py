@@ -195,3 +195,28 @@ def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value"
         F.min_by(F.col(value_col), F.struct(-F.col("cnt"), F.col(value_col))).alias("top"),
         F.max("cnt").alias("freq"),
     )
+
+
+def grouped_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: list[float],
+                      buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, as (group..., qs array).
+
+    A sketch pass estimates the distinct values of the largest group. Up to
+    ``buffer_limit`` they go through Spark's ``percentile`` per group (lazy,
+    one shuffle with partial aggregation); beyond it the rank method computes
+    them without holding a group in one task, and the small result is
+    returned as a DataFrame.
+    """
+    probs = [float(p) for p in probs]
+    v = F.col(value)
+    widest = (df.where(v.isNotNull()).groupBy(*group_cols)
+              .agg(F.approx_count_distinct(v, 0.05).alias("d")).agg(F.max("d")).first()[0])
+    if widest is None or widest <= buffer_limit:
+        return df.where(v.isNotNull()).groupBy(*group_cols).agg(
+            F.percentile(v.cast("double"), F.array(*[F.lit(p) for p in probs])).alias("qs"))
+    long = df.select(*group_cols, v.cast("double").alias("value"))
+    found = rank_quantiles(long, group_cols, probs)
+    schema = T.StructType([*[f for f in df.schema.fields if f.name in group_cols],
+                           T.StructField("qs", T.ArrayType(T.DoubleType()))])
+    rows = [(*k, v) for k, v in found.items()]
+    return df.sparkSession.createDataFrame(rows, schema).select(*group_cols, "qs")

@@ -14,6 +14,7 @@ from rentwise.functions.dates import NEW_HOST, VETERAN_HOST
 from rentwise.functions.geo import band_order
 from rentwise.functions.tiers import TIER_LABELS, tier_order
 from rentwise.operators import reports
+from rentwise.operators.stats import grouped_quantiles
 from rentwise.plans.common import (
     listings,
     priced,
@@ -160,8 +161,11 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_median_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhoods by median price, highest first; ties by name, neighbourhoods with no price last."""
     df = priced(listings(spark, data_dir))
-    stats = (df.where(F.col("neighbourhood_cleansed").isNotNull())
-             .groupBy("neighbourhood_cleansed").agg(F.percentile("price", F.lit(0.5)).alias("median_price")))
+    named = df.where(F.col("neighbourhood_cleansed").isNotNull())
+    medians = grouped_quantiles(named, ["neighbourhood_cleansed"], "price", [0.5])
+    stats = (named.select("neighbourhood_cleansed").distinct()
+             .join(medians, "neighbourhood_cleansed", "left")
+             .select("neighbourhood_cleansed", F.col("qs")[0].alias("median_price")))
     w = Window.orderBy(F.col("median_price").desc_nulls_last(), F.col("neighbourhood_cleansed"))
     return stats.select("neighbourhood_cleansed", "median_price", F.row_number().over(w).cast("int").alias("rank"))
 

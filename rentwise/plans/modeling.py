@@ -224,8 +224,11 @@ def neighbourhood_tiers(train: DataFrame, column: str = "neighbourhood_cleansed"
     from rentwise.functions import price_tier
     from rentwise.operators.stats import column_quantiles
 
-    medians = (train.where(q(column).isNotNull()).groupBy(q(column).alias(column))
-               .agg(F.percentile("price", F.lit(0.5)).alias("median_price")))
+    from rentwise.operators.stats import grouped_quantiles
+
+    named = train.where(q(column).isNotNull()).select(q(column).alias(column), "price")
+    medians = grouped_quantiles(named, [column], "price", [0.5]).select(
+        column, F.col("qs")[0].alias("median_price"))
     q1, q2, q3 = column_quantiles(medians, ["median_price"], [0.25, 0.5, 0.75])["median_price"]
     return medians.select(column, price_tier("median_price", q1, q2, q3).alias("neighbourhood_tier"))
 

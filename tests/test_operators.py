@@ -176,3 +176,15 @@ def test_box_stats(spark):
     r = reports.box_stats(df, "x", F.col("grp")).first()
     assert (r.q1, r.median, r.q3) == (2.25, 3.5, 4.75)
     assert (r.whisker_low, r.whisker_high, r.outliers) == (1.0, 5.0, 1)
+
+
+def test_grouped_quantiles_rank_path(spark):
+    from rentwise.operators.stats import grouped_quantiles
+
+    rows = [("a", float(i % 37)) for i in range(500)] + [("b", float(i) / 3) for i in range(300)] + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    small = {r.g: r.qs for r in grouped_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75]).collect()}
+    ranked = {r.g: r.qs for r in grouped_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75], buffer_limit=10).collect()}
+    assert set(small) == set(ranked) == {"a", "b"}
+    for g in small:
+        assert ranked[g] == pytest.approx(small[g], rel=1e-12)
