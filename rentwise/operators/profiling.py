@@ -192,7 +192,7 @@ def _sketch_distinct(df: DataFrame, cols: list[str], rsd: float) -> dict[str, in
     return {c: found.get(c, 0) for c in cols}
 
 
-def approximate_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02,
+def approximate_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01,
                          wide_at: int = 200) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values per text column, and a wide flag.
 

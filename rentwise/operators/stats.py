@@ -180,21 +180,52 @@ def rank_quantiles(long_df: DataFrame, key_cols: list[str], probs: list[float],
     return out
 
 
-def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value") -> DataFrame:
+def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value",
+               broadcast_limit: int = 1_000_000) -> DataFrame:
     """Per key: non-null count, distinct count, most frequent value and its rows.
 
     Ties go to the smallest value (binary order, which is code-point order for
-    text). Values are first counted per (key, value) with map-side combining,
-    so repeated values never meet in one task.
+    text). Values are counted by a 128-bit fingerprint (two seeded 64-bit
+    hashes) plus their length, so only fingerprints are shuffled, never long
+    texts. The top value itself is then read back: when every value occurs
+    once it is the key's plain minimum (a partial aggregate); otherwise the
+    rows whose fingerprint has the top count are matched against the
+    candidate fingerprints, broadcast when their number is below
+    ``broadcast_limit``.
     """
-    counted = (long_df.where(F.col(value_col).isNotNull())
-               .groupBy(*key_cols, value_col).agg(F.count(F.lit(1)).alias("cnt")))
-    return counted.groupBy(*key_cols).agg(
-        F.sum("cnt").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min_by(F.col(value_col), F.struct(-F.col("cnt"), F.col(value_col))).alias("top"),
-        F.max("cnt").alias("freq"),
-    )
+    v = F.col(value_col)
+    fp = [F.xxhash64(v).alias("__h1"), F.xxhash64(F.lit("fingerprint"), v).alias("__h2"),
+          F.length(v).alias("__len")]
+    hashed = long_df.where(v.isNotNull()).select(*key_cols, value_col, *fp)
+    fp_cols = ["__h1", "__h2", "__len"]
+    counted = hashed.groupBy(*key_cols, *fp_cols).agg(F.count(F.lit(1)).alias("cnt"))
+    stats = counted.groupBy(*key_cols).agg(F.sum("cnt").alias("count"), F.count(F.lit(1)).alias("unique"),
+                                           F.max("cnt").alias("freq")).collect()
+    spark = long_df.sparkSession
+    key_fields = [f for f in long_df.schema.fields if f.name in key_cols]
+    schema = T.StructType([*key_fields, T.StructField("count", T.LongType()), T.StructField("unique", T.LongType()),
+                           T.StructField("freq", T.LongType())])
+    stats_df = spark.createDataFrame([tuple(r) for r in stats], schema)
+    if not stats:
+        return stats_df.withColumn("top", F.lit(None).cast("string")).select(*key_cols, "count", "unique", "top", "freq")
+    singles = [tuple(r[c] for c in key_cols) for r in stats if r["freq"] == 1]
+    repeated = [tuple(r[c] for c in key_cols) for r in stats if r["freq"] > 1]
+    tops = []
+    if singles:
+        keys = spark.createDataFrame(singles, T.StructType(key_fields))
+        tops.append(hashed.join(F.broadcast(keys), key_cols).groupBy(*key_cols)
+                    .agg(F.min(value_col).alias("top")))
+    if repeated:
+        want = stats_df.where(F.col("freq") > 1).select(*key_cols, "freq")
+        cands = (counted.join(F.broadcast(want), key_cols).where(F.col("cnt") == F.col("freq"))
+                 .select(*key_cols, *fp_cols))
+        n_cands = cands.count()
+        side = F.broadcast(cands) if n_cands <= broadcast_limit else cands
+        tops.append(hashed.join(side, [*key_cols, *fp_cols]).groupBy(*key_cols)
+                    .agg(F.min(value_col).alias("top")))
+    top_df = tops[0] if len(tops) == 1 else tops[0].unionByName(tops[1])
+    return (stats_df.join(top_df, key_cols, "left")
+            .select(*key_cols, "count", "unique", "top", "freq"))
 
 
 def grouped_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: list[float],

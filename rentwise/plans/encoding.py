@@ -104,7 +104,7 @@ def _target_table(df: DataFrame, column: str, target: str = "price") -> tuple[Da
 def smoothed_target_encoding(spark: SparkSession, data_dir: str, column: str = "neighbourhood_cleansed") -> DataFrame:
     """Smoothed mean price per neighbourhood, shrunk to the overall mean by a weight of ten rows."""
     levels, g = _target_table(cleaned_listings(spark, data_dir), column)
-    return levels.select(F.col("level").alias(column), "n", (F.col("total") / F.col("n")).alias("mean_price"),
+    return levels.select(F.col("level").alias(column), "n", F.try_divide(F.col("total"), F.col("n")).alias("mean_price"),
                          F.when(F.col("level").isNull(), F.lit(g))
                          .otherwise(_smoothed(F.col("n"), F.col("total"), g)).alias("encoded"))
 
