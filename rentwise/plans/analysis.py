@@ -191,26 +191,34 @@ def enrich(df: DataFrame) -> DataFrame:
 def feature_engineering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add tier, distance, washer and dryer flags, host age and host type to every listing.
 
-    Writes the enriched table and one table per analysis (tier; distance with
-    band; the six amenity flags; host age) as Parquet under ``out_dir`` and
-    returns the enriched table read back.
+    Writes under ``out_dir``, as Parquet:
+
+    * ``enriched``: every listings column with every derived column, the one
+      full-width write of the job;
+    * ``tier``, ``distance``, ``amenities``, ``host_age``: one table per
+      analysis, holding the row key (``_file_order``: file and row index of the
+      stored row, plus ``id`` and ``last_scraped``) and only that analysis's
+      inputs and outputs. They are projections of ``enriched`` read back with
+      column pruning, so the raw columns are written once rather than once per
+      analysis; join on ``_file_order`` to put them back beside any column.
+
+    Returns the contract view of the enriched table: key, price and the six
+    model features, one row per listings row.
     """
     out_dir = out_dir or scratch_path(spark, "feature-engineering")
-    raw = listings(spark, data_dir)
-    cols = raw.columns
-    # One pass computes every derived column; the per-analysis tables are then
-    # column subsets of that written table, read back with column pruning.
-    enrich(raw).write.mode("overwrite").parquet(f"{out_dir}/all_features")
-    full = spark.read.parquet(f"{out_dir}/all_features")
-    full.select(*cols, "neighbourhood_tier", "dist_to_center", "has_washer", "has_dryer", "host_age_years",
-                "host_type").write.mode("overwrite").parquet(f"{out_dir}/enriched")
-    full.select(*cols, "neighbourhood_tier").write.mode("overwrite").parquet(f"{out_dir}/tier")
-    full.select(*cols, "dist_to_center", "dist_bucket").write.mode("overwrite").parquet(f"{out_dir}/distance")
-    full.select(*cols, *AMENITY_WORDS).write.mode("overwrite").parquet(f"{out_dir}/amenities")
-    full.select(*cols, "host_since_date", "host_age_years", "host_type").write.mode(
-        "overwrite").parquet(f"{out_dir}/host_age")
-    return spark.read.parquet(f"{out_dir}/enriched").select(*FEATURE_COLUMNS)
-
+    raw = listings(spark, data_dir, with_order=True)
+    enrich(raw).write.mode("overwrite").parquet(f"{out_dir}/enriched")
+    full = spark.read.parquet(f"{out_dir}/enriched")
+    key = [FILE_ORDER, "id", "last_scraped"]
+    per_analysis = {
+        "tier": ["price", "neighbourhood_tier"],
+        "distance": ["latitude", "longitude", "dist_to_center", "dist_bucket"],
+        "amenities": ["amenities", *AMENITY_WORDS],
+        "host_age": ["host_since", "host_since_date", "host_age_years", "host_type"],
+    }
+    for name, cols in per_analysis.items():
+        full.select(*key, *cols).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return full.select(*FEATURE_COLUMNS)
 
 
 # ------------------------------------------------------------ SQL statements of the reports

@@ -61,3 +61,17 @@ def test_score_side_never_changes_fitted_medians(spark, sf001):
     a = modeling.train_median_imputation_apply(spark, sf001)
     assert a.count() == a.select("id").distinct().count()
     assert a.where(F.col("bathrooms").isNull() | F.col("beds").isNull()).count() == 0
+
+
+def test_per_analysis_tables_are_narrow_and_join_back(spark, sf0001, tmp_path):
+    out = str(tmp_path / "features")
+    result = analysis.feature_engineering_job(spark, sf0001, out)
+    enriched = spark.read.parquet(f"{out}/enriched")
+    rows = listings(spark, sf0001).count()
+    assert result.count() == enriched.count() == rows
+    for name in ["tier", "distance", "amenities", "host_age"]:
+        part = spark.read.parquet(f"{out}/{name}")
+        assert len(part.columns) <= 10
+        assert part.count() == rows
+        assert part.select("_file_order").distinct().count() == rows
+        assert part.join(enriched.select("_file_order"), "_file_order").count() == rows
