@@ -318,3 +318,24 @@ HOST_AGE_DISTRIBUTION_SQL = f"""
 SELECT {HOST_AGE} AS host_age_years, CAST(count(*) AS BIGINT) AS rows FROM listings
 WHERE {HOST_AGE} IS NOT NULL GROUP BY 1 ORDER BY 1 LIMIT 10
 """
+
+PRICE_BOX_STATS_SQL = f"""
+WITH {PRICED_WITH_QUARTILES},
+grouped AS (
+    SELECT 'tier' AS grouping, tier AS grp, price_num AS x FROM t
+    UNION ALL SELECT 'washer', CASE WHEN contains(amenities, 'Washer') THEN '1' ELSE '0' END, price_num FROM t
+    UNION ALL SELECT 'host_type', {HOST_TYPE}, price_num FROM t
+),
+priced_groups AS (SELECT * FROM grouped WHERE x IS NOT NULL),
+quartiles AS (SELECT grouping, grp, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+                     quantile_cont(x, 0.75) AS q3 FROM priced_groups GROUP BY grouping, grp),
+whiskers AS (SELECT q.grouping, q.grp, q1, median, q3,
+                    min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+                    max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+             FROM quartiles q JOIN priced_groups g ON g.grouping = q.grouping AND g.grp = q.grp
+             GROUP BY q.grouping, q.grp, q1, median, q3)
+SELECT w.grouping, w.grp AS "group", q1, median, q3, whisker_low, whisker_high,
+       count(*) FILTER (WHERE x < whisker_low OR x > whisker_high) AS outliers
+FROM whiskers w JOIN priced_groups g ON g.grouping = w.grouping AND g.grp = w.grp
+GROUP BY w.grouping, w.grp, q1, median, q3, whisker_low, whisker_high
+"""

@@ -327,3 +327,13 @@ SELECT sl.id, sl.neighbourhood_cleansed,
        CASE WHEN s.n IS NULL OR s.n = 0 THEN g ELSE (s.total + 10 * g) / (s.n + 10) END AS encoded
 FROM score_listings sl LEFT JOIN s ON sl.neighbourhood_cleansed = s.neighbourhood_cleansed, g
 """
+
+ONE_HOT_VOCABULARY_SQL = """
+WITH as_text AS (SELECT coalesce(room_type, 'nan') AS level FROM cleaned_listings),
+level_rows AS (SELECT level, count(*) AS k FROM as_text GROUP BY level),
+merged AS (SELECT CASE WHEN k < 10 OR level = 'nan' THEN 'Other' ELSE level END AS level, k FROM level_rows)
+SELECT 'plain' AS variant, room_type AS level, 'room_type_' || room_type AS output_column, count(*) AS ones
+FROM cleaned_listings WHERE room_type IS NOT NULL GROUP BY room_type
+UNION ALL
+SELECT 'rare_merged', level, 'room_type_' || level, sum(k) FROM merged GROUP BY level
+"""

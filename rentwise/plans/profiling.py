@@ -9,6 +9,7 @@ from rentwise.functions import parse_price
 from rentwise.operators import profiling
 from rentwise.operators.stats import numeric_columns, string_columns
 from rentwise.plans.common import cleaned_listings, listings
+from rentwise.plans.sqlparts import NUMERIC_TYPES, PRICE, TEXT_TYPES, columns_of, numeric_values, skew, values_of
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,109 @@ ROOM_TYPE_VALUE_COUNTS_SQL = """
 SELECT room_type, CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM listings WHERE room_type IS NOT NULL GROUP BY room_type
 """
+
+# Rows and non-null values of every column of listings, in table order.
+_LISTINGS_FILLED = f"""
+cols AS (SELECT column_name, ordinal_position, data_type FROM information_schema.columns WHERE table_name = 'listings'),
+n AS (SELECT count(*) AS total FROM listings),
+filled AS (SELECT column_name, count(*) AS present FROM ({values_of('listings')}) GROUP BY column_name),
+per_column AS (SELECT cols.*, total, coalesce(present, 0) AS present
+               FROM cols CROSS JOIN n LEFT JOIN filled ON filled.column_name = cols.column_name)
+"""
+
+SCHEMA_PROFILE_SQL = f"""
+WITH {_LISTINGS_FILLED}
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+                      WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+                      WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END AS data_type,
+       present AS non_null, total AS table_rows
+FROM per_column
+"""
+
+MISSING_VALUE_REPORT_SQL = f"""
+WITH {_LISTINGS_FILLED}
+SELECT column_name, total - present AS nulls, (total - present) / total AS share
+FROM per_column WHERE present < total
+"""
+
+ALL_NULL_COLUMNS_SQL = f"""
+WITH {_LISTINGS_FILLED}
+SELECT column_name FROM per_column WHERE present = 0
+"""
+
+SELECT_NUMERIC_COLUMNS_SQL = f"""
+SELECT column_name, CAST(row_number() OVER (ORDER BY ordinal_position) AS INTEGER) AS position
+FROM ({columns_of('listings', NUMERIC_TYPES)})
+"""
+
+NUMERIC_DESCRIBE_SQL = f"""
+WITH cols AS ({columns_of('cleaned_listings', NUMERIC_TYPES)}),
+vals AS ({numeric_values('cleaned_listings')})
+SELECT cols.column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM cols LEFT JOIN vals ON vals.column_name = cols.column_name
+GROUP BY cols.column_name
+"""
+
+TEXT_DESCRIBE_SQL = f"""
+WITH cols AS ({columns_of('listings', TEXT_TYPES)}),
+counts AS (SELECT column_name, v, count(*) AS k FROM ({values_of('listings')}) GROUP BY column_name, v),
+ranked AS (SELECT column_name, v, k, row_number() OVER (PARTITION BY column_name ORDER BY k DESC, v) AS r
+           FROM counts),
+sizes AS (SELECT column_name, sum(k) AS count, count(*) AS uniq FROM counts GROUP BY column_name)
+SELECT cols.column_name, coalesce(sizes.count, 0) AS count, coalesce(sizes.uniq, 0) AS unique,
+       ranked.v AS top, ranked.k AS freq
+FROM cols LEFT JOIN sizes ON sizes.column_name = cols.column_name
+LEFT JOIN ranked ON ranked.column_name = cols.column_name AND ranked.r = 1
+"""
+
+# Skew of every numeric column of listings except id, and of the parsed price.
+_LISTINGS_SKEWS = f"""
+vals AS ({numeric_values('listings', ('id',))}),
+cols AS ({columns_of('listings', NUMERIC_TYPES, ('id',))}),
+column_skews AS (SELECT cols.column_name, {skew('x')} AS skew
+                 FROM cols LEFT JOIN vals ON vals.column_name = cols.column_name GROUP BY cols.column_name)
+"""
+
+SKEW_PROFILE_SQL = f"""
+WITH {_LISTINGS_SKEWS},
+all_skews AS (SELECT * FROM column_skews
+              UNION ALL SELECT 'price', {skew('x')} FROM (SELECT {PRICE} AS x FROM listings))
+SELECT column_name, skew, CAST(row_number() OVER (ORDER BY skew DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM all_skews
+"""
+
+TOP_SKEWED_COLUMNS_SQL = f"""
+WITH {_LISTINGS_SKEWS},
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY skew DESC, column_name) AS INTEGER) AS rank, column_name, skew
+           FROM column_skews WHERE skew IS NOT NULL)
+SELECT rank, column_name, skew FROM ranked WHERE rank <= 5
+"""
+
+NUMERIC_HISTOGRAMS_SQL = f"""
+WITH vals AS ({numeric_values('cleaned_listings', ('id',))}),
+extent AS (SELECT column_name, min(x) AS mn, max(x) AS mx FROM vals GROUP BY column_name),
+ranges AS (SELECT column_name, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+                  CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM extent),
+widths AS (SELECT *, (hi - lo) / 40 AS w FROM ranges),
+raw AS (SELECT vals.column_name, x, lo, w, CAST(floor((x - lo) / w) AS BIGINT) AS b
+        FROM vals JOIN widths ON widths.column_name = vals.column_name),
+binned AS (SELECT column_name,
+                  least(greatest(CASE WHEN x < lo + b * w THEN b - 1 WHEN x >= lo + (b + 1) * w THEN b + 1 ELSE b END,
+                                 0), 39) + 1 AS bin
+           FROM raw),
+counts AS (SELECT column_name, bin, count(*) AS n FROM binned GROUP BY column_name, bin),
+grid AS (SELECT column_name, lo, hi, w, range AS bin FROM widths, range(1, 41))
+SELECT grid.column_name, CAST(grid.bin AS INTEGER) AS bin, lo + (grid.bin - 1) * w AS lo,
+       CASE WHEN grid.bin = 40 THEN hi ELSE lo + grid.bin * w END AS hi, coalesce(n, 0) AS count
+FROM grid LEFT JOIN counts ON counts.column_name = grid.column_name AND counts.bin = grid.bin
+"""
+
+DETECT_CATEGORICAL_COLUMNS_SQL = f"""
+WITH cols AS ({columns_of('cleaned_listings', TEXT_TYPES)}),
+k AS (SELECT column_name, count(DISTINCT v) AS k FROM ({values_of('cleaned_listings')}) GROUP BY column_name)
+SELECT cols.column_name, coalesce(k.k, 0) AS distinct_values
+FROM cols LEFT JOIN k ON k.column_name = cols.column_name
+WHERE coalesce(k.k, 0) < 100
+"""

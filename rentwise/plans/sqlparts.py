@@ -43,3 +43,38 @@ t AS (SELECT p.*, CASE WHEN price_num >= q3 THEN '顶级' WHEN price_num >= q2 T
 TIER_LABELS = "(VALUES ('顶级', 1), ('高级', 2), ('大众', 3), ('廉价', 4)) AS lab(tier, tier_order)"
 BAND_LABELS = ("(VALUES ('0-2km', 1), ('2-5km', 2), ('5-10km', 3), ('10-20km', 4), ('20km+', 5)) "
                "AS lab(dist_bucket, band_order)")
+
+# DuckDB type names of integer and floating-point columns (boolean is not numeric).
+NUMERIC_TYPES = ("('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'UTINYINT', 'USMALLINT', "
+                 "'UINTEGER', 'UBIGINT', 'FLOAT', 'DOUBLE')")
+TEXT_TYPES = "('VARCHAR')"
+
+
+def _column_filter(table: str, types: str, exclude: tuple[str, ...]) -> str:
+    skip = "".join(f" AND column_name <> '{c}'" for c in exclude)
+    return f"FROM information_schema.columns WHERE table_name = '{table}' AND data_type IN {types}{skip}"
+
+
+def columns_of(table: str, types: str, exclude: tuple[str, ...] = ()) -> str:
+    """(column_name, ordinal_position) of the columns of ``table`` whose DuckDB type is in ``types``."""
+    return f"SELECT column_name, ordinal_position {_column_filter(table, types, exclude)}"
+
+
+def values_of(table: str) -> str:
+    """Every non-null value of ``table`` as (column_name, v), the value cast to text.
+
+    Numbers come back exactly with ``v::DOUBLE``, since DuckDB writes doubles in
+    their shortest round-trip form.
+    """
+    return f"UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE v"
+
+
+def numeric_values(table: str, exclude: tuple[str, ...] = ()) -> str:
+    """(column_name, x) for every non-null value of the numeric columns of ``table``, as doubles."""
+    return (f"SELECT column_name, v::DOUBLE AS x FROM ({values_of(table)}) "
+            f"WHERE column_name IN (SELECT column_name {_column_filter(table, NUMERIC_TYPES, exclude)})")
+
+
+def skew(x: str) -> str:
+    """Sample-adjusted skewness of ``x``: null below three values, 0 for a constant column."""
+    return f"CASE WHEN count({x}) < 3 THEN NULL WHEN var_pop({x}) = 0 THEN 0.0 ELSE skewness({x}) END"
