@@ -339,3 +339,21 @@ SELECT w.grouping, w.grp AS "group", q1, median, q3, whisker_low, whisker_high,
 FROM whiskers w JOIN priced_groups g ON g.grouping = w.grouping AND g.grp = w.grp
 GROUP BY w.grouping, w.grp, q1, median, q3, whisker_low, whisker_high
 """
+
+PRICE_DISTANCE_TREND_LINE_SQL = f"""
+WITH d AS (SELECT {PRICE} AS price, {DISTANCE} AS dist FROM listings),
+fit AS (SELECT regr_slope(price, dist) AS slope, regr_intercept(price, dist) AS intercept,
+               min(dist) FILTER (WHERE price IS NOT NULL) AS lo, max(dist) FILTER (WHERE price IS NOT NULL) AS hi
+        FROM d WHERE dist IS NOT NULL),
+points AS (SELECT range AS i, lo + range * (hi - lo) / 99 AS distance, slope, intercept FROM fit, range(0, 100))
+SELECT CAST(i AS INTEGER) AS point, distance, intercept + slope * distance AS predicted FROM points
+"""
+
+FEATURE_ENGINEERING_JOB_SQL = f"""
+WITH {PRICED_WITH_QUARTILES}
+SELECT id, last_scraped, price_num AS price, tier AS neighbourhood_tier, {DISTANCE} AS dist_to_center,
+       CASE WHEN strpos(amenities, 'Washer') > 0 THEN 1 ELSE 0 END AS has_washer,
+       CASE WHEN strpos(amenities, 'Dryer') > 0 THEN 1 ELSE 0 END AS has_dryer,
+       {HOST_AGE} AS host_age_years, {HOST_TYPE} AS host_type
+FROM t
+"""

@@ -17,6 +17,7 @@ from rentwise.operators.profiling import detect_categoricals
 from rentwise.operators.stats import numeric_columns, q
 from rentwise.plans.common import cleaned_listings, listings, priced, score_listings
 from rentwise.plans.sqlparts import PRICE as PRICE_SQL
+from rentwise.plans.sqlparts import TEXT_TYPES, columns_of, values_of
 from rentwise.sources.tables import FILE_ORDER, scratch_path
 
 RARE = enc.RARE_THRESHOLD
@@ -337,3 +338,75 @@ FROM cleaned_listings WHERE room_type IS NOT NULL GROUP BY room_type
 UNION ALL
 SELECT 'rare_merged', level, 'room_type_' || level, sum(k) FROM merged GROUP BY level
 """
+
+
+def _target_lookup(column: str) -> str:
+    """Smoothed price mean per level of ``column`` in the cleaned file, as a CTE body."""
+    return (f"SELECT {column} AS level, count(price) AS n, sum(price) AS total FROM cleaned_listings "
+            f"WHERE {column} IS NOT NULL GROUP BY {column}")
+
+
+ENCODER_STATE_ROUNDTRIP_SQL = f"""
+WITH g AS (SELECT avg(price) AS g FROM cleaned_listings),
+nb AS ({_target_lookup('neighbourhood_cleansed')}),
+bt AS ({_target_lookup('bathrooms_text')})
+SELECT s.id,
+       CASE WHEN nb.n IS NULL OR nb.n = 0 THEN g ELSE (nb.total + 10 * g) / (nb.n + 10) END AS neighbourhood_cleansed,
+       CASE WHEN bt.n IS NULL OR bt.n = 0 THEN g ELSE (bt.total + 10 * g) / (bt.n + 10) END AS bathrooms_text
+FROM score_listings s
+LEFT JOIN nb ON s.neighbourhood_cleansed = nb.level
+LEFT JOIN bt ON s.bathrooms_text = bt.level
+CROSS JOIN g
+"""
+
+# Distinct non-null values, and levels in fewer than ten rows, of every text column of the cleaned file.
+_CLEANED_TEXT_LEVELS = f"""
+cols AS ({columns_of('cleaned_listings', TEXT_TYPES)}),
+level_rows AS (SELECT column_name, v, count(*) AS k FROM ({values_of('cleaned_listings')}) GROUP BY column_name, v),
+levels AS (SELECT cols.column_name, count(v) AS k, count(v) FILTER (WHERE level_rows.k < 10) AS rare
+           FROM cols LEFT JOIN level_rows ON level_rows.column_name = cols.column_name GROUP BY cols.column_name)
+"""
+
+CARDINALITY_ENCODING_SUMMARY_SQL = f"""
+WITH {_CLEANED_TEXT_LEVELS},
+g AS (SELECT avg(price) AS g FROM cleaned_listings)
+SELECT column_name,
+       CASE WHEN k <= 4 THEN 'one_hot' WHEN k <= 50 THEN 'target_encoding' ELSE 'target_encoding_with_rare_merge' END
+           AS method,
+       k AS unique_values, CAST(CASE WHEN k <= 4 THEN k ELSE 1 END AS INTEGER) AS output_columns,
+       CASE WHEN k > 4 THEN g END AS global_mean, CASE WHEN k > 50 THEN rare END AS rare_merged
+FROM levels CROSS JOIN g
+WHERE k < 100 AND column_name <> 'price'
+"""
+
+_CONFIGURED = ", ".join(f"('{c}', '{m}')" for c, (m, _) in enc.ENCODING_CONFIG.items())
+
+CONFIGURED_ENCODING_PLAN_SQL = f"""
+WITH {_CLEANED_TEXT_LEVELS},
+configured AS (SELECT * FROM (VALUES {_CONFIGURED}) AS c(column_name, method))
+SELECT levels.column_name, k AS unique_values,
+       coalesce(configured.method, CASE WHEN k <= 3 THEN 'one_hot' WHEN k <= 5 THEN 'label'
+                                        WHEN k <= 20 THEN 'one_hot' ELSE 'target' END) AS method,
+       configured.method IS NOT NULL AS configured
+FROM levels LEFT JOIN configured ON configured.column_name = levels.column_name
+WHERE k < 100
+"""
+
+PROPERTY_TYPE_ENCODING_SQL = """
+WITH t AS (SELECT property_type, coalesce(property_type, 'nan') AS txt FROM cleaned_listings),
+parts AS (SELECT property_type,
+                 coalesce(nullif(regexp_extract(txt, '^(Entire|Private|Shared|Room)', 1), ''), 'Unknown') AS prefix,
+                 regexp_replace(regexp_replace(txt, '^(Entire|Private|Shared|Room)\\s*', ''), '\\s+in\\s+.*$', '')
+                     AS suffix
+          FROM t),
+prefix_rows AS (SELECT prefix, count(*) AS k FROM parts GROUP BY prefix),
+suffix_rows AS (SELECT suffix, count(*) AS k FROM parts GROUP BY suffix),
+merged AS (SELECT parts.property_type, CASE WHEN p.k < 10 THEN 'Other' ELSE parts.prefix END AS prefix,
+                  CASE WHEN s.k < 10 THEN 'Other' ELSE parts.suffix END AS suffix
+           FROM parts JOIN prefix_rows p ON p.prefix = parts.prefix JOIN suffix_rows s ON s.suffix = parts.suffix),
+merged_suffix_rows AS (SELECT suffix, count(*) AS k FROM merged GROUP BY suffix),
+total AS (SELECT count(*) AS total FROM cleaned_listings)
+SELECT DISTINCT merged.property_type, 'room_type_' || merged.prefix AS prefix_column,
+       merged_suffix_rows.k / total AS suffix_freq
+FROM merged JOIN merged_suffix_rows ON merged_suffix_rows.suffix = merged.suffix CROSS JOIN total
+"""

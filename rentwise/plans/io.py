@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentwise.plans.common import listings
-from rentwise.sources.csv import read_csv, write_csv
+from rentwise.sources.csv import NA_TOKENS, read_csv, write_csv
 from rentwise.sources.tables import scratch_path
 
 ROUNDTRIP_COLUMNS = ["id", "name", "description", "price", "amenities", "latitude", "host_since"]
@@ -22,3 +22,15 @@ def listing_csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None =
     write_csv(df, path)
     back = read_csv(spark, path, schema=df.schema)
     return back.select(*ROUNDTRIP_COLUMNS)
+
+
+def _na_to_null(column: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END AS {column}"
+
+
+LISTING_CSV_ROUNDTRIP_SQL = f"""
+SELECT id, {_na_to_null('name')}, {_na_to_null('description')}, {_na_to_null('price')},
+       {_na_to_null('amenities')}, latitude, {_na_to_null('host_since')}
+FROM listings
+"""

@@ -19,6 +19,7 @@ from rentwise.operators import models as m
 from rentwise.operators.profiling import all_null_column_names
 from rentwise.operators.stats import numeric_columns, q
 from rentwise.plans.common import listings, priced, score_listings
+from rentwise.plans.sqlparts import HOST_DATE, PRICE
 from rentwise.sources.tables import scratch_path
 
 SPLIT_KEY = ["id", "last_scraped"]
@@ -319,3 +320,47 @@ def derived_feature_importance_share(spark: SparkSession, data_dir: str) -> Data
     model, _, _ = feature_validation_model(spark, data_dir)
     share, top = importance_share(m.importances(model, VALIDATION_FEATURES), DERIVED_FEATURES)
     return spark.createDataFrame([(share, top)], "share double, top_feature string")
+
+
+_WANTED_BASELINE = ", ".join(f"('{f}', {i + 1})" for i, f in enumerate(BASELINE_FEATURES))
+
+ALIGN_MODEL_FEATURES_SQL = f"""
+SELECT feature, CAST(position AS INTEGER) AS position
+FROM (VALUES {_WANTED_BASELINE}) AS wanted(feature, position)
+WHERE feature IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'listings')
+  AND feature IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'score_listings')
+"""
+
+TRAIN_MEDIAN_IMPUTATION_APPLY_SQL = f"""
+WITH fit AS (SELECT quantile_cont(bathrooms, 0.5) AS bathrooms, quantile_cont(bedrooms, 0.5) AS bedrooms,
+                    quantile_cont(beds, 0.5) AS beds, quantile_cont(review_scores_rating, 0.5) AS review_scores_rating
+             FROM listings WHERE {PRICE} IS NOT NULL)
+SELECT s.id, coalesce(CAST(s.bathrooms AS DOUBLE), fit.bathrooms) AS bathrooms,
+       coalesce(CAST(s.bedrooms AS DOUBLE), fit.bedrooms) AS bedrooms,
+       coalesce(CAST(s.beds AS DOUBLE), fit.beds) AS beds,
+       coalesce(CAST(s.review_scores_rating AS DOUBLE), fit.review_scores_rating) AS review_scores_rating
+FROM score_listings s CROSS JOIN fit
+"""
+
+_TENURE = f"CAST(date_diff('day', {HOST_DATE}, DATE '2025-09-14') AS DOUBLE)"
+
+FOCUSED_FEATURE_PREPROCESSING_SQL = f"""
+WITH train AS (SELECT *, {_TENURE} AS host_tenure_days FROM listings WHERE {PRICE} IS NOT NULL),
+fit AS (SELECT quantile_cont(bathrooms, 0.5) AS bathrooms, quantile_cont(latitude, 0.5) AS latitude,
+               quantile_cont(longitude, 0.5) AS longitude, quantile_cont(host_tenure_days, 0.5) AS host_tenure_days,
+               quantile_cont(number_of_reviews, 0.5) AS number_of_reviews,
+               quantile_cont(review_scores_value, 0.5) AS review_scores_value
+        FROM train),
+mode AS (SELECT property_type FROM train WHERE property_type IS NOT NULL
+         GROUP BY property_type ORDER BY count(*) DESC, property_type LIMIT 1),
+score AS (SELECT *, {_TENURE} AS host_tenure_days FROM score_listings)
+SELECT s.id, coalesce(CAST(s.bathrooms AS DOUBLE), fit.bathrooms) AS bathrooms,
+       coalesce(CAST(s.latitude AS DOUBLE), fit.latitude) AS latitude,
+       coalesce(CAST(s.longitude AS DOUBLE), fit.longitude) AS longitude,
+       coalesce(s.host_tenure_days, fit.host_tenure_days) AS host_tenure_days,
+       coalesce(CAST(s.number_of_reviews AS DOUBLE), fit.number_of_reviews) AS number_of_reviews,
+       coalesce(CAST(s.review_scores_value AS DOUBLE), fit.review_scores_value) AS review_scores_value,
+       coalesce(s.property_type, mode.property_type) AS property_type,
+       coalesce(s.property_type, mode.property_type) IN (SELECT property_type FROM train) AS known
+FROM score s CROSS JOIN fit CROSS JOIN mode
+"""
