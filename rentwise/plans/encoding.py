@@ -336,7 +336,7 @@ merged AS (SELECT CASE WHEN k < 10 OR level = 'nan' THEN 'Other' ELSE level END
 SELECT 'plain' AS variant, room_type AS level, 'room_type_' || room_type AS output_column, count(*) AS ones
 FROM cleaned_listings WHERE room_type IS NOT NULL GROUP BY room_type
 UNION ALL
-SELECT 'rare_merged', level, 'room_type_' || level, sum(k) FROM merged GROUP BY level
+SELECT 'rare_merged', level, 'room_type_' || level, CAST(sum(k) AS BIGINT) FROM merged GROUP BY level
 """
 
 

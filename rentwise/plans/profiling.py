@@ -141,7 +141,7 @@ counts AS (SELECT column_name, v, count(*) AS k FROM ({values_of('listings')}) G
 ranked AS (SELECT column_name, v, k, row_number() OVER (PARTITION BY column_name ORDER BY k DESC, v) AS r
            FROM counts),
 sizes AS (SELECT column_name, sum(k) AS count, count(*) AS uniq FROM counts GROUP BY column_name)
-SELECT cols.column_name, coalesce(sizes.count, 0) AS count, coalesce(sizes.uniq, 0) AS unique,
+SELECT cols.column_name, CAST(coalesce(sizes.count, 0) AS BIGINT) AS count, coalesce(sizes.uniq, 0) AS unique,
        ranked.v AS top, ranked.k AS freq
 FROM cols LEFT JOIN sizes ON sizes.column_name = cols.column_name
 LEFT JOIN ranked ON ranked.column_name = cols.column_name AND ranked.r = 1
