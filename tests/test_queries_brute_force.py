@@ -7,6 +7,7 @@ and repeated keys), and compared key by key with what the Spark query returns.
 
 from __future__ import annotations
 
+import bisect
 import math
 import os
 import re
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rentwise.plans import analysis, cleaning, encoding, profiling
+from rentwise.plans import analysis, cleaning, encoding, modeling, profiling
 
 FOLDERS = ["sf0.01", "odd"]
 TIERS = ["顶级", "高级", "大众", "廉价"]
@@ -292,3 +293,32 @@ def test_price_box_stats(spark, data):
                                             outliers=int(((v < low) | (v > high)).sum()))
     assert_matches(analysis.price_box_stats(spark, d), expected, ["grouping", "group"],
                    ["q1", "median", "q3", "whisker_low", "whisker_high", "outliers"])
+
+
+def test_approximate_price_quartiles_within_rank_error(spark, data):
+    d, _, rdf, _, _ = data
+    prices = sorted(p for p in rdf["price"].map(parse_price) if p is not None and p == p)
+    n = len(prices)
+    got = analysis.approximate_price_quartiles(spark, d).first()
+    assert got.n == n
+    for p, value in [(0.25, got.q1), (0.5, got.q2), (0.75, got.q3)]:
+        first, last = bisect.bisect_left(prices, value), bisect.bisect_right(prices, value)
+        assert last > first, value
+        assert any(abs(rank - p * n) <= 0.01 * n for rank in range(first + 1, last + 1)), (p, value)
+
+
+def test_approximate_category_screen_within_five_percent(spark, data):
+    d, raw, rdf, _, _ = data
+    got = {r.column_name: r for r in profiling.approximate_category_screen(spark, d).collect()}
+    assert set(got) == set(string_columns(raw))
+    for c, r in got.items():
+        exact = rdf[c].dropna().nunique()
+        assert abs(r.estimate - exact) <= 0.05 * exact, (c, r.estimate, exact)
+        assert r.wide == (r.estimate >= 200)
+
+
+def test_split_share_on_ten_thousand_rows(spark, data_root):
+    sides = modeling.train_valid_split(spark, os.path.join(data_root, "sf0.1"))
+    n = sides.count()
+    assert n >= 10_000
+    assert abs(sides.where("side = 'valid'").count() / n - 0.2) <= 0.01
