@@ -97,9 +97,12 @@ class IqrClip(ColumnEstimator):
         cols = self._columns(df)
         counts = column_counts(df, cols)
         quart = column_quantiles(df, cols, [0.25, 0.75], counts=counts)
+        return IqrClipModel(self.fences(quart, counts))
+
+    def fences(self, quartiles: dict, counts: dict) -> dict:
+        """(q1, q3, lower, upper, applied) per column from its quartiles and (rows, non-null, distinct)."""
         fences = {}
-        for c in cols:
-            q1, q3 = quart[c]
+        for c, (q1, q3) in quartiles.items():
             n = counts[c][1]
             if q1 is None:
                 fences[c] = (None, None, None, None, False)
@@ -107,7 +110,27 @@ class IqrClip(ColumnEstimator):
             iqr = q3 - q1
             lo, hi = q1 - self.k * iqr, q3 + self.k * iqr
             fences[c] = (q1, q3, lo, hi, bool(n >= self.min_count and iqr != 0))
-        return IqrClipModel(fences)
+        return fences
+
+
+def fit_iqr_clip_and_median_fill(df: DataFrame, cols: list[str], k: float = 1.5,
+                                 min_count: int = 5) -> tuple["IqrClipModel", "MedianImputerModel"]:
+    """IQR fences for ``df`` and the fill medians of the clipped columns, from one quantile pass.
+
+    Equal to fitting ``IqrClip`` on ``df`` and then ``MedianImputer`` on its
+    output, with one count pass and one percentile pass instead of two each.
+    Clipping never moves a column's median: where the fences apply (at least
+    ``min_count`` >= 5 values and IQR > 0), the two middle order statistics lie
+    between the quartiles and so inside the fences; elsewhere nothing is
+    clipped. Clipping keeps nulls, so the null counts are the input's too.
+    """
+    if min_count < 5:
+        raise ValueError("the shared pass needs min_count >= 5")
+    counts = column_counts(df, cols)
+    qs = column_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts)
+    clip = IqrClipModel(IqrClip(cols, k, min_count).fences({c: (qs[c][0], qs[c][2]) for c in cols}, counts))
+    fill = MedianImputerModel({c: qs[c][1] for c in cols}, {c: counts[c][0] - counts[c][1] for c in cols})
+    return clip, fill
 
 
 class IqrClipModel(FittedModel):

@@ -188,3 +188,22 @@ def test_grouped_quantiles_rank_path(spark):
     assert set(small) == set(ranked) == {"a", "b"}
     for g in small:
         assert ranked[g] == pytest.approx(small[g], rel=1e-12)
+
+
+def test_shared_pass_equals_clip_then_median(spark, sf001):
+    from rentwise.operators.cleaning import IqrClip, MedianImputer, fit_iqr_clip_and_median_fill
+    from rentwise.operators.stats import numeric_columns
+    from rentwise.plans.common import listings
+
+    df = listings(spark, sf001)
+    cols = numeric_columns(df, exclude=["id"])
+    # Small frames too, with odd and even counts, heavy tails and nulls.
+    tails = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 1000]] + [(None,)], "x double")
+    even = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 50, -40]], "x double")
+    for frame, names in [(df, cols), (tails, ["x"]), (even, ["x"])]:
+        clip, fill = fit_iqr_clip_and_median_fill(frame, names)
+        step = IqrClip(names).fit(frame)
+        assert clip.fences == step.fences
+        separate = MedianImputer(names).fit(step.transform(frame))
+        assert fill.medians == separate.medians
+        assert fill.nulls == separate.nulls
