@@ -235,7 +235,11 @@ class SkewedLog1p(ColumnEstimator):
 
     def _fit(self, df: DataFrame) -> "Log1pModel":
         cols = self._columns(df)
-        rows = {r["column_name"]: (r["skew"], r["minimum"]) for r in skew_table(df, cols).collect()} if cols else {}
+        return self.from_profile(skew_table(df, cols).collect() if cols else [], cols)
+
+    def from_profile(self, profile, cols: list[str]) -> "Log1pModel":
+        """The model fitted on ``cols``, from rows of ``skew_table`` the caller already computed over them."""
+        rows = {r["column_name"]: (r["skew"], r["minimum"]) for r in profile}
         chosen = [c for c in cols if rows[c][0] is not None and rows[c][0] > self.threshold
                   and rows[c][1] is not None and rows[c][1] >= 0]
         for c in self.always:

@@ -110,14 +110,17 @@ def text_describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def skew_table(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, skew, minimum) for ``cols``: one grouped aggregate over the unpivoted columns.
+    """(column_name, skew, minimum, maximum) for ``cols``: one grouped aggregate over the unpivoted columns.
 
     A handful of aggregate expressions grouped by column name keeps the job in
-    generated code whatever the number of columns.
+    generated code whatever the number of columns. A column with no value has
+    null extremes.
     """
     v = F.col("value")
-    stats = long_format(df, cols).groupBy("column_name").agg(sample_skew(v).alias("skew"), F.min(v).alias("minimum"))
-    return _column_list(df, cols).join(stats, "column_name", "left").select("column_name", "skew", "minimum")
+    stats = long_format(df, cols).groupBy("column_name").agg(
+        sample_skew(v).alias("skew"), F.min(v).alias("minimum"), F.max(v).alias("maximum"))
+    return (_column_list(df, cols).join(stats, "column_name", "left")
+            .select("column_name", "skew", "minimum", "maximum"))
 
 
 def skew_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -127,20 +130,25 @@ def skew_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return skew_table(df, cols).select("column_name", "skew", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def histograms(df: DataFrame, cols: list[str] | None = None, bins: int = 40) -> DataFrame:
+def histograms(df: DataFrame, cols: list[str] | None = None, bins: int = 40,
+               extremes: dict[str, tuple] | None = None) -> DataFrame:
     """Equal-width histogram of each column's non-null values.
 
     lo and hi are the column's min and max, widened by 0.5 on both sides when
     they are equal. Bin b (1..bins) covers [lo + (b-1)w, lo + bw); the last bin
     also holds hi. Every bin is present; all-null columns have no rows.
+    ``extremes`` ({column: (min, max)}, from an aggregate the caller already
+    ran over ``df``) saves the pass that finds them.
     """
     cols = numeric_columns(df) if cols is None else cols
     spark = df.sparkSession
-    row = df.agg(*[F.min(q(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(q(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    if extremes is None:
+        row = df.agg(*[F.min(q(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
+                     *[F.max(q(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+        extremes = {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
     ranges = []
-    for i, c in enumerate(cols):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+    for c in cols:
+        lo, hi = extremes[c]
         if lo is None:
             continue
         if lo == hi:
