@@ -115,23 +115,36 @@ def trend_points(fit: DataFrame, points: int = 100) -> DataFrame:
 
 
 def box_stats(df: DataFrame, grouping: str, group: Column, price: str = "price") -> DataFrame:
-    """Quartiles, whiskers (furthest prices within 1.5 IQR) and outlier count per group.
+    """Quartiles, whiskers (furthest prices within 1.5 IQR) and outlier count per group of one grouping."""
+    return box_stats_by(df, [(grouping, group)], price)
 
-    Two grouped aggregates: quartiles per group, then, with the fences of each
-    group joined back (one row per group, broadcast), the whiskers and outliers.
+
+def box_stats_by(df: DataFrame, groupings: list[tuple[str, Column]], price: str = "price") -> DataFrame:
+    """Box-plot statistics of ``price`` per group of several groupings, in the passes of one.
+
+    Each row is stacked once per grouping as (grouping, group, price), so the
+    quantile sketch, the quartiles and the whisker aggregate each read the
+    table once, whatever the number of groupings. Quartiles come per
+    (grouping, group); the fences (one row per group, broadcast) are joined
+    back for the whiskers, the furthest prices within 1.5 IQR, and the
+    outliers, the prices beyond them.
     """
-    p = q(price)
-    base = df.select(group.cast("string").alias("group"), p.alias("__p")).where(F.col("__p").isNotNull())
-    quart = grouped_quantiles(base, ["group"], "__p", [0.25, 0.5, 0.75])
-    quart = quart.select("group", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
+    keys = ["grouping", "group"]
+    stacked = F.explode(F.array(*[F.struct(F.lit(name).alias("grouping"), col.cast("string").alias("group"))
+                                  for name, col in groupings]))
+    base = (df.where(q(price).isNotNull())
+              .select(stacked.alias("__g"), q(price).alias("__p"))
+              .select("__g.grouping", "__g.group", "__p"))
+    quart = grouped_quantiles(base, keys, "__p", [0.25, 0.5, 0.75])
+    quart = quart.select(*keys, F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                          F.col("qs")[2].alias("q3"))
     fences = quart.select("*", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lf"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("uf"))
     x = F.col("__p")
-    whisk = (base.join(F.broadcast(fences.select("group", "lf", "uf")), "group")
-             .groupBy("group").agg(F.min(F.when(x >= F.col("lf"), x)).alias("whisker_low"),
-                                   F.max(F.when(x <= F.col("uf"), x)).alias("whisker_high"),
-                                   F.count_if((x < F.col("lf")) | (x > F.col("uf"))).alias("_outside")))
-    out = fences.join(whisk, "group")
-    return out.select(F.lit(grouping).alias("grouping"), "group", "q1", "median", "q3",
+    whisk = (base.join(F.broadcast(fences.select(*keys, "lf", "uf")), keys)
+             .groupBy(*keys).agg(F.min(F.when(x >= F.col("lf"), x)).alias("whisker_low"),
+                                 F.max(F.when(x <= F.col("uf"), x)).alias("whisker_high"),
+                                 F.count_if((x < F.col("lf")) | (x > F.col("uf"))).alias("_outside")))
+    out = fences.join(whisk, keys)
+    return out.select("grouping", "group", "q1", "median", "q3",
                       "whisker_low", "whisker_high", F.col("_outside").cast("bigint").alias("outliers"))

@@ -152,10 +152,8 @@ def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of price by tier, by washer flag and by host type."""
     df = with_host_age(with_amenity_flags(with_tier(priced(listings(spark, data_dir)), name="tier")))
     df = df.select("price", "tier", "has_washer", "host_type")
-    parts = [reports.box_stats(df, "tier", F.col("tier")),
-             reports.box_stats(df, "washer", F.col("has_washer")),
-             reports.box_stats(df, "host_type", F.col("host_type"))]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reports.box_stats_by(df, [("tier", F.col("tier")), ("washer", F.col("has_washer")),
+                                     ("host_type", F.col("host_type"))])
 
 
 def neighbourhood_median_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
