@@ -32,6 +32,8 @@ BASELINE_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds", "latitude"
 FOCUSED_NUMERIC = ["bathrooms", "latitude", "longitude", "host_tenure_days", "number_of_reviews",
                    "review_scores_value"]
 FOCUSED_CATEGORY = "property_type"
+# Most one-hot columns the focused model makes from its category feature.
+VOCABULARY_LIMIT = 1_000
 # Columns dropped before the all-numeric model: text, links and identifiers.
 DROPPED_COLUMNS = ["listing_url", "scrape_id", "last_scraped", "source", "name", "description",
                    "neighborhood_overview", "picture_url", "host_id", "host_url", "host_name", "host_since",
@@ -88,7 +90,14 @@ class FocusedPreprocessor:
         self.medians = cleaning.MedianImputer(self.numeric).fit(train)
         self.modes = cleaning.ModeImputer([self.category]).fit(train)
         filled = self.modes.transform(train.select(self.category))
-        self.vocabulary = sorted(r[0] for r in filled.select(self.category).distinct().collect() if r[0] is not None)
+        # The vocabulary becomes one literal column per level, so it must stay
+        # small: read at most one level past the limit and refuse beyond it.
+        levels = (filled.select(self.category).where(q(self.category).isNotNull()).distinct()
+                  .limit(VOCABULARY_LIMIT + 1).collect())
+        if len(levels) > VOCABULARY_LIMIT:
+            raise ValueError(f"{self.category} has more than {VOCABULARY_LIMIT} levels; "
+                             "encode it by target or frequency instead of one-hot")
+        self.vocabulary = sorted(r[0] for r in levels)
         return self
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
