@@ -185,6 +185,15 @@ def baseline_price_model_job(spark: SparkSession, data_dir: str, out_dir: str |
     return _score_job(spark, data_dir, model, valid, "baseline-price-model", out_dir)
 
 
+def all_numeric_features(train: DataFrame, score: DataFrame) -> list[str]:
+    """Numeric columns of both tables, less id, price, the dropped columns and columns empty in ``train``."""
+    train, score = train.drop(*DROPPED_COLUMNS), score.drop(*DROPPED_COLUMNS)
+    score_numeric = set(numeric_columns(score))
+    shared = [c for c in numeric_columns(train, exclude=["id", "price"]) if c in score_numeric]
+    empty = set(all_null_column_names(train, shared))
+    return [c for c in shared if c not in empty]
+
+
 def all_numeric_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Randomised trees on log price from every numeric feature shared with the table to score.
 
@@ -194,11 +203,7 @@ def all_numeric_price_model_job(spark: SparkSession, data_dir: str, out_dir: str
     rows = training_rows(spark, data_dir)
     train, valid = m.train_valid_split(rows, SPLIT_KEY)
     train, valid = train.drop(*DROPPED_COLUMNS), valid.drop(*DROPPED_COLUMNS)
-    score = score_listings(spark, data_dir).drop(*DROPPED_COLUMNS)
-    score_numeric = set(numeric_columns(score))
-    shared = [c for c in numeric_columns(train, exclude=["id", "price"]) if c in score_numeric]
-    empty = all_null_column_names(train, shared)
-    features = [c for c in shared if c not in empty]
+    features = all_numeric_features(train, score_listings(spark, data_dir))
     model = PriceModel(features, m.RANDOMIZED_TREES, True, _median_preprocess(train, features)).fit(train)
     return _score_job(spark, data_dir, model, valid, "all-numeric-price-model", out_dir)
 

@@ -67,3 +67,25 @@ def test_neighbourhood_tiers_use_training_rows_only(spark, sf001):
     tiers = modeling.neighbourhood_tiers(train)
     assert tiers.count() == train.select("neighbourhood_cleansed").distinct().count()
     assert tiers.where(~F.col("neighbourhood_tier").isin("顶级", "高级", "大众", "廉价")).count() == 0
+
+
+def test_all_numeric_features_follow_the_rule(spark, sf001):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    rows = modeling.training_rows(spark, sf001)
+    train, _ = m.train_valid_split(rows, modeling.SPLIT_KEY)
+    got = modeling.all_numeric_features(train, score_listings(spark, sf001))
+
+    def numeric(name):
+        schema = pq.read_schema(os.path.join(sf001, f"{name}.parquet"))
+        return [f.name for f in schema if pa.types.is_integer(f.type) or pa.types.is_floating(f.type)]
+
+    in_score = set(numeric("score_listings"))
+    skip = {"id", "price", *modeling.DROPPED_COLUMNS}
+    candidates = [c for c in numeric("listings") if c in in_score and c not in skip]
+    filled = train.select([F.count(F.col(c)).alias(c) for c in candidates]).first()
+    assert got == [c for c in candidates if filled[c] > 0]
+    assert "host_id" not in got and "scrape_id" not in got
