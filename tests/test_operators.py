@@ -207,3 +207,16 @@ def test_shared_pass_equals_clip_then_median(spark, sf001):
         separate = MedianImputer(names).fit(step.transform(frame))
         assert fill.medians == separate.medians
         assert fill.nulls == separate.nulls
+
+
+def test_stacked_box_stats_equal_one_grouping_at_a_time(spark):
+    from rentwise.operators.reports import box_stats, box_stats_by
+
+    rows = [("a", "x", float(v)) for v in [1, 2, 3, 4, 100]] + [("b", "x", float(v)) for v in [5, 5, 5]] + \
+           [("a", "y", float(v)) for v in [-3, 0, 7]] + [("b", "y", None)]
+    df = spark.createDataFrame(rows, "g1 string, g2 string, price double")
+    stacked = {tuple(r) for r in box_stats_by(df, [("first", F.col("g1")), ("second", F.col("g2"))]).collect()}
+    single = {tuple(r) for r in box_stats(df, "first", F.col("g1")).collect()} | \
+             {tuple(r) for r in box_stats(df, "second", F.col("g2")).collect()}
+    assert stacked == single
+    assert {(r[0], r[1]) for r in stacked} == {("first", "a"), ("first", "b"), ("second", "x"), ("second", "y")}
