@@ -1,7 +1,7 @@
 """Words and word n-grams of Arrow text batches as 64-bit hashes, without a Python object per word.
 
 A word is a maximal run of bytes other than space, tab, newline, vertical tab,
-form feed and carriage return. Equal words have equal hashes in every task.
+form feed and carriage return, unless other separators are given. Equal words have equal hashes in every task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ BLOCK_BYTES = 1 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: For ``split_texts``: ASCII punctuation separates words too.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[:128] = [not chr(code).isalnum() for code in range(128)]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -87,14 +90,14 @@ class Texts(NamedTuple):
         return hash_spans(self.raw, self.starts, self.ends, lower=lower)
 
 
-def split_texts(column: pa.Array) -> Texts:
-    """Find the words of each text; a null text has none."""
+def split_texts(column: pa.Array, separators: np.ndarray = _WHITE) -> Texts:
+    """Find the words of each text, between bytes flagged in ``separators``; a null text has none."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = ~_WHITE[raw]
+    inside = ~separators[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[bounds] = True
     before, after = np.zeros_like(inside), np.zeros_like(inside)
