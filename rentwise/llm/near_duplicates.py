@@ -15,7 +15,8 @@ Jaccard similarity is at least the threshold, and linked documents form groups.
 4. Classes of buckets that still hold several groups (texts that share a common
    passage, say) are bucketed anew by their rarest shingles, of which linked texts
    share at least one. There, classes of different groups are compared in the same
-   way. Two classes of a group already linked are never compared.
+   way, and where many share a common passage, with the smallest of them only. Two
+   classes of a group already linked are never compared.
 
 Nulls and odd rows: texts that are null or have no words are linked with nothing.
 Rows that share an id count as one document. Rows without an id are linked with
@@ -40,6 +41,8 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 256
 #: Pairs whose sketches estimate a similarity below this are dropped; it is five deviations under the threshold.
 SKETCH_FLOOR = 0.45
+#: A shingle in more of the compared sets than this is common.
+RARE_SETS = 8
 #: Ids up to this number (8 bytes each) are broadcast to pick out texts; more are joined.
 BROADCAST_IDS = 2_000_000
 
@@ -160,13 +163,26 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     A linked partner shares at least the threshold's part of a set, so it cannot
     miss all of the first ``size - ceil(threshold * size) + 1`` shingles in an
     order that holds for all sets.
+
+    In the bucket of a rare shingle every pair counts. Sets that meet only in the
+    bucket of a common one have all that they share among the common shingles. If
+    such sets are linked, each is also linked to the smallest of the sets with the
+    other's common part, and those two to each other. So only those smallest sets,
+    flagged ``hub``, have to be compared with the others there. ``shared`` is the
+    size of the common part in such a bucket: two sets share no more than that.
     """
     single = sets.select("doc_id", F.explode("shingles").alias("bucket"))
-    common = materialize(single.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 8"), "common-shingles")
+    common = materialize(single.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > RARE_SETS), "common-shingles")
     ordered = (single.join(common, "bucket", "left").groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "bucket"))).alias("order")))
     needed = F.ceil(F.size("order") * THRESHOLD_PERCENT / 100).cast("int")
-    return ordered.select("doc_id", F.explode(F.slice("order.bucket", F.lit(1), F.size("order") - needed + 1)).alias("bucket"))
+    first = F.slice("order", F.lit(1), F.size("order") - needed + 1)
+    part = F.filter("order", lambda s: s["n"] > 0)
+    rare = ordered.select("doc_id", F.size("order").alias("size"), F.xxhash64(part).alias("part"), F.size(part).alias("shared"), F.explode(first).alias("shingle"))
+    rare = materialize(rare.select("doc_id", "size", "part", "shared", F.col("shingle.bucket").alias("bucket"), (F.col("shingle.n") > 0).alias("common")), "rare-shingles")
+    smallest = rare.where("common").groupBy("part").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("smallest"))
+    shared = F.when(F.col("common"), F.col("shared")).otherwise(F.col("size"))
+    return rare.join(smallest, "part", "left").select("bucket", "doc_id", shared.alias("shared"), (~F.col("common") | (F.col("doc_id") == F.col("smallest"))).alias("hub"))
 
 
 def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -185,10 +201,13 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     members = materialize(_labelled(rare, links), "near-members")
     members = members.join(_mixed(members), "bucket").join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
     members = materialize(members, "near-members")
-    outside = members.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "sketch")))
-    pairs = members.join(outside, "bucket").where("component <> component_2 and (component = main or doc_id < doc_id_2)")
-    pairs = pairs.where(100 * F.least("n_shingles", "n_shingles_2") >= THRESHOLD_PERCENT * F.greatest("n_shingles", "n_shingles_2"))
-    pairs = pairs.where(_alike("sketch", "sketch_2")).select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b"))
+    hubs = members.where("hub").select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "sketch", "shared")))
+    outer = members.where("component <> main")
+    pairs = (members.join(hubs.join(outer.select("bucket", F.col("doc_id").alias("doc_id_2")), ["bucket", "doc_id_2"], "left_semi"), "bucket")
+             .unionByName(outer.join(hubs, "bucket").where("component_2 = main")).where("component <> component_2"))
+    most = F.least("shared", "shared_2")
+    pairs = pairs.where(100 * most >= THRESHOLD_PERCENT * (F.col("n_shingles") + F.col("n_shingles_2") - most))
+    pairs = pairs.where(_alike("sketch", "sketch_2")).select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
     return links.unionByName(_confirmed(pairs, docs))
 
 
