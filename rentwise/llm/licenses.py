@@ -38,7 +38,6 @@ TEMPLATES = (
     ("this work is licensed under the gnu general public license version 3", "gpl"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
     ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("licensed under cc by 4 0", "cc-by"),
     ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
 )

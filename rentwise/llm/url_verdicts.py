@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, *, rules=RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages`` (page_id, url, html)."""
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     ruled = parsed.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
-    part = lambda verdict: (F.avg(F.when(F.col("found.verdict") == verdict, 1.0).otherwise(0.0)) > 0.5).cast("double")
+    part = lambda verdict: (F.avg(F.when(F.col("found.verdict") == verdict, 1.0).otherwise(0.0)) >= 0.5).cast("double")
     seeds = ruled.where("host <> ''").groupBy("host").agg(part("allow").alias("trusted"), part("block").alias("blocked"))
     ranks = propagate(materialize(host_edges(parsed), "host-edges"), materialize(seeds, "host-rules"))
     blocked = materialize(ranks.where("distrust > trust").select("host", F.lit("block").alias("by_host")), "blocked-hosts")
