@@ -98,8 +98,10 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     large = [c for c in cols if distinct[c] > buffer_limit]
     out: dict[str, list] = {}
     if small:
-        qs = long_format(df, small).groupBy("column_name").agg(
-            F.percentile("value", F.array(*[F.lit(p) for p in probs])).alias("qs"))
+        # Counting equal values first means that each distinct value reaches the final task once, not once per map task.
+        counted = (long_format(df, small).where(F.col("value").isNotNull() & ~F.isnan("value"))
+                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+        qs = counted.groupBy("column_name").agg(F.percentile("value", F.array(*[F.lit(p) for p in probs]), F.col("cnt")).alias("qs"))
         found = {r["column_name"]: r["qs"] for r in qs.collect()}
         for c in small:
             out[c] = list(found[c]) if found.get(c) is not None else [None] * len(probs)
@@ -244,7 +246,7 @@ def grouped_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: l
               .agg(F.approx_count_distinct(v, 0.05).alias("d")).agg(F.max("d")).first()[0])
     if widest is None or widest <= buffer_limit:
         return df.where(v.isNotNull()).groupBy(*group_cols).agg(
-            F.percentile(v.cast("double"), F.array(*[F.lit(p) for p in probs])).alias("qs"))
+            F.percentile(F.nanvl(v.cast("double"), F.lit(None).cast("double")), F.array(*[F.lit(p) for p in probs])).alias("qs"))
     long = df.select(*group_cols, v.cast("double").alias("value"))
     found = rank_quantiles(long, group_cols, probs)
     schema = T.StructType([*[f for f in df.schema.fields if f.name in group_cols],

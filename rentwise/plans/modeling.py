@@ -34,11 +34,11 @@ FOCUSED_NUMERIC = ["bathrooms", "latitude", "longitude", "host_tenure_days", "nu
 FOCUSED_CATEGORY = "property_type"
 # Most one-hot columns the focused model makes from its category feature.
 VOCABULARY_LIMIT = 1_000
-# Columns dropped before the all-numeric model: text, links and identifiers.
+# Columns dropped before the all-numeric model: text and links.
 # The original list also names id, which is kept here as the key of the scored
 # rows and left out of the features on its own.
-DROPPED_COLUMNS = ["listing_url", "scrape_id", "last_scraped", "source", "name", "description",
-                   "neighborhood_overview", "picture_url", "host_id", "host_url", "host_name", "host_since",
+DROPPED_COLUMNS = ["listing_url", "last_scraped", "source", "name", "description",
+                   "neighborhood_overview", "picture_url", "host_url", "host_name", "host_since",
                    "host_location", "host_about", "host_thumbnail_url", "host_picture_url", "host_verifications",
                    "bathrooms_text", "amenities", "calendar_updated", "calendar_last_scraped", "first_review",
                    "last_review", "license"]

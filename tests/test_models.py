@@ -84,8 +84,18 @@ def test_all_numeric_features_follow_the_rule(spark, sf001):
         return [f.name for f in schema if pa.types.is_integer(f.type) or pa.types.is_floating(f.type)]
 
     in_score = set(numeric("score_listings"))
-    skip = {"id", "price", *modeling.DROPPED_COLUMNS}
-    candidates = [c for c in numeric("listings") if c in in_score and c not in skip]
+    candidates = [c for c in numeric("listings") if c in in_score and c not in ("id", "price")]
     filled = train.select([F.count(F.col(c)).alias(c) for c in candidates]).first()
     assert got == [c for c in candidates if filled[c] > 0]
-    assert "host_id" not in got and "scrape_id" not in got
+    assert "host_id" in got and "scrape_id" in got
+
+
+def test_quantiles_do_not_depend_on_the_method(spark):
+    from rentwise.operators.stats import column_quantiles
+
+    values = [float(k % 13) for k in range(40)] + [float("nan")] * 5 + [None] * 3
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    plain = column_quantiles(df, ["v"], [0.25, 0.5, 0.9])
+    assert plain == column_quantiles(df, ["v"], [0.25, 0.5, 0.9], buffer_limit=1)
+    kept = sorted(v for v in values if v is not None and v == v)
+    assert plain["v"][1] == (kept[19] + kept[20]) / 2
