@@ -178,7 +178,8 @@ def _rarest_shingles(sets: DataFrame) -> DataFrame:
     needed = F.ceil(F.size("order") * THRESHOLD_PERCENT / 100).cast("int")
     first = F.slice("order", F.lit(1), F.size("order") - needed + 1)
     part = F.filter("order", lambda s: s["n"] > 0)
-    rare = ordered.select("doc_id", F.size("order").alias("size"), F.xxhash64(part).alias("part"), F.size(part).alias("shared"), F.explode(first).alias("shingle"))
+    rare = ordered.select("doc_id", F.size("order").alias("size"), F.xxhash64(part).alias("part"), F.size(part).alias("shared"), first.alias("first"))
+    rare = rare.select("doc_id", "size", "part", "shared", F.explode("first").alias("shingle"))
     rare = materialize(rare.select("doc_id", "size", "part", "shared", F.col("shingle.bucket").alias("bucket"), (F.col("shingle.n") > 0).alias("common")), "rare-shingles")
     smallest = rare.where("common").groupBy("part").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("smallest"))
     shared = F.when(F.col("common"), F.col("shared")).otherwise(F.col("size"))
