@@ -32,7 +32,7 @@ from rentwise.sources.tables import read_table
 CAPACITY = 2048
 SEPARATOR = 1
 WINDOW = 4096            # rests held back to choose from
-BLOCK = 4 << 20          # text bytes encoded at once
+BLOCK = 1 << 20          # text bytes encoded at once
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
