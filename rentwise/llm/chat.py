@@ -3,7 +3,7 @@
 A turn is written ``<|im_start|>role<|im_sep|>text<|im_end|>``. Inside a role or
 text, ``<|`` becomes ``<\\|`` (with one more backslash for each that stands
 there), so no text can form a mark and every text can be read back. The whole
-conversation is encoded once with character offsets; the marks are single tokens, so
+conversation is encoded once with offsets; the marks are single tokens, so
 token and turn boundaries coincide. The sorted token spans of the assistant's turns
 are then found by binary search in the offsets.
 
@@ -24,10 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+
+from rentwise.llm.tokens import TokenEncoder
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+BLOCK_CHARS = 1 << 20    # of formatted text handed on at once
 SCHEMA = "conv_id long, formatted string, token_ids array<int>, loss_tokens array<struct<first:int,last:int>>, loss_chars array<struct<start:int,end:int>>"
 
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(SEPARATOR) + "(.*?)" + re.escape(END), re.DOTALL)
@@ -46,31 +48,25 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def chat_tokenizer(tokenizer_dir: str) -> Tokenizer:
-    """The 50k byte-level vocabulary with the three marks added as tokens of their own."""
-    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=False)
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    return tokenizer
-
-
-def format_conversation(turns: list[tuple[str | None, str | None]], tokenizer: Tokenizer):
+def format_conversation(turns: list[tuple[str | None, str | None]], encoder: TokenEncoder):
     """The text of a conversation, its token ids, and the trained spans in tokens (inclusive) and characters."""
     parts, spans, at = [], [], 0
     for role, text in turns:
         head, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
+        start = at + len(head.encode())
+        stop = start + len(body.encode())
         if role == TRAINED_ROLE and body:
-            spans.append((at + len(head), at + len(head) + len(body)))
+            spans.append((start, stop))
         parts += [head, body, END]
-        at += len(head) + len(body) + len(END)
+        at = stop + len(END)
     formatted = "".join(parts)
-    encoded = tokenizer.encode(formatted, add_special_tokens=False)
-    offsets = np.array(encoded.offsets, np.int64).reshape(-1, 2)
+    ids, offsets = encoder.encode_with_offsets(formatted)
     wanted = np.array(spans, np.int64).reshape(-1, 2)
-    first = np.searchsorted(offsets[:, 1], wanted[:, 0], "right")
-    last = np.searchsorted(offsets[:, 0], wanted[:, 1], "left") - 1
-    covered = np.column_stack((offsets[first, 0], offsets[last, 1])) if len(wanted) else wanted
-    return formatted, encoded.ids, np.column_stack((first, last)), covered
+    first = np.searchsorted(offsets, wanted[:, 0], "right") - 1
+    last = np.searchsorted(offsets, wanted[:, 1], "left") - 1
+    begins = (np.frombuffer(formatted.encode(), np.uint8) & 0xC0) != 0x80
+    characters = np.concatenate(([0], np.cumsum(begins)))
+    return formatted, ids, np.column_stack((first, last)), characters[np.column_stack((offsets[first], offsets[last + 1]))]
 
 
 def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -78,25 +74,35 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None) ->
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def formatted(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, current, turns = chat_tokenizer(tokenizer_dir), None, []
-
-        def row():
-            text, ids, tokens, chars = format_conversation(turns, tokenizer)
-            return pa.RecordBatch.from_pylist([{
-                "conv_id": current, "formatted": text, "token_ids": ids,
-                "loss_tokens": [{"first": int(a), "last": int(b)} for a, b in tokens],
-                "loss_chars": [{"start": int(a), "end": int(b)} for a, b in chars]}], schema=kinds)
+        encoder = TokenEncoder(tokenizer_dir, marks=(START, SEPARATOR, END))
+        current, turns, rows, size = None, [], [], 0
+
+        def close():
+            nonlocal size
+            text, ids, tokens, chars = format_conversation(turns, encoder)
+            rows.append((current, text, ids.astype(np.int32), [{"first": a, "last": b} for a, b in tokens.tolist()], [{"start": a, "end": b} for a, b in chars.tolist()]))
+            turns.clear()
+            size += len(text)
+
+        def flushed():
+            nonlocal size
+            batch = pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds.types, strict=True)], schema=kinds)
+            rows.clear()
+            size = 0
+            return batch
 
         for batch in batches:
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text")), strict=True):
                 if turns and conv != current:
-                    yield row()
-                    turns = []
+                    close()
+                    if size >= BLOCK_CHARS:
+                        yield flushed()
                 current = conv
                 turns.append((role, text))
         if turns:
-            yield row()
+            close()
+        if rows:
+            yield flushed()
 
     span = lambda a, b: pa.list_(pa.struct([(a, pa.int32()), (b, pa.int32())]))
     kinds = pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()), ("token_ids", pa.list_(pa.int32())), ("loss_tokens", span("first", "last")), ("loss_chars", span("start", "end"))])

@@ -25,18 +25,25 @@ _SOLID[0x21:0x7F] = _SOLID[0xC3:0xE0] = _SOLID[0xE4:0xF5] = True
 
 
 class TokenEncoder:
-    """Encodes Arrow text columns with the 50k byte-level vocabulary of a tokenizer folder."""
+    """Encodes texts with the 50k byte-level vocabulary of a tokenizer folder, and ``marks`` as tokens of their own."""
 
-    def __init__(self, tokenizer_dir: str, name: str = "byte_bpe_50k"):
+    def __init__(self, tokenizer_dir: str, name: str = "byte_bpe_50k", marks: tuple[str, ...] = ()):
         with open(os.path.join(tokenizer_dir, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        self.sizes = np.zeros(len(ranks) + 1, np.int64)
+        special = {mark: len(ranks) + k for k, mark in enumerate((END_OF_TEXT, *marks))}
+        self.encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.sizes = np.zeros(len(ranks) + len(special), np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self.sizes[list(special.values())] = [len(mark.encode()) for mark in special]
 
     def encode_text(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text, and the byte offsets between them: 0, each token's end."""
+        ids = np.asarray(self.encoding.encode_to_numpy(text, allowed_special="all"), np.uint32)
+        return ids, np.concatenate(([0], np.cumsum(self.sizes[ids])))
+
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids (uint32) of each text; a null text has none."""
         texts = split_texts(column)
