@@ -4,9 +4,7 @@ Fitting is one grouped aggregate over an unpivoted view of all category
 columns: (column, level) -> rows, non-null targets, target sum, first file
 position. Category columns are those with fewer than 100 levels, so the
 fitted state is bounded and is applied as map literals inside one projection:
-no join and no shuffle at transform time. Lookups larger than
-``LITERAL_LIMIT`` levels are applied with a join instead, broadcast only when
-their row count is below ``BROADCAST_LIMIT``.
+no join and no shuffle at transform time.
 """
 
 from __future__ import annotations
@@ -24,8 +22,6 @@ from rentwise.operators.stats import long_format, q
 OTHER = "Other"
 RARE_THRESHOLD = 10
 SMOOTHING = 10.0
-LITERAL_LIMIT = 5_000
-BROADCAST_LIMIT = 1_000_000
 
 
 # ---------------------------------------------------------------- statistics
@@ -111,8 +107,6 @@ def collect_stats(df: DataFrame, cols: list[str], target: str | None = None,
 
 def map_lookup(c: Column, mapping: dict, default, value_type: str) -> Column:
     """Look ``c`` up in a literal map; unknown levels and null give ``default``."""
-    if len(mapping) > LITERAL_LIMIT:
-        raise ValueError("lookup too large for a literal map; use lookup_join")
     if not mapping:
         return F.lit(default).cast(value_type)
     pairs = []
@@ -122,22 +116,6 @@ def map_lookup(c: Column, mapping: dict, default, value_type: str) -> Column:
     return F.coalesce(found, F.lit(default).cast(value_type))
 
 
-def lookup_join(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, values: dict[str, object],
-                lookup_rows: int) -> DataFrame:
-    """Many-to-one left join of ``lookup`` on ``key`` with defaults; the row count is unchanged.
-
-    ``values`` maps lookup columns to their defaults. The lookup is broadcast
-    only when ``lookup_rows`` (known from the fit) is below ``BROADCAST_LIMIT``;
-    otherwise both sides shuffle on the key.
-    """
-    side = lookup.select(F.col(lookup_key).alias("__key"), *values)
-    if lookup_rows <= BROADCAST_LIMIT:
-        side = F.broadcast(side)
-    joined = df.join(side, q(key) == F.col("__key"), "left").drop("__key")
-    return joined.select(*[q(c) for c in df.columns],
-                         *[F.coalesce(F.col(v), F.lit(d)).alias(v) for v, d in values.items()])
-
-
 # ---------------------------------------------------------------- single encodings
 
 def rare_merge_expr(c: Column, frequent: list[str], null_to_other: bool = True) -> Column:

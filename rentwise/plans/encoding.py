@@ -147,12 +147,22 @@ def rare_merged_frequency_encoding(spark: SparkSession, data_dir: str, column: s
 def property_type_encoding(spark: SparkSession, data_dir: str, column: str = "property_type") -> DataFrame:
     """Room-kind dummy column and merged dwelling-suffix frequency of every distinct property type."""
     df = cleaned_listings(spark, data_dir)
-    fitted = enc.fit_property_type(df, column)
-    prefix = enc.rare_merge_expr(property_prefix(q(column)), fitted["frequent_prefix"])
-    suffix = enc.rare_merge_expr(property_suffix(q(column)), fitted["frequent_suffix"])
-    return df.select(q(column).alias(column)).distinct().select(
-        column, F.concat(F.lit("room_type_"), prefix).alias("prefix_column"),
-        enc.map_lookup(suffix, fitted["suffix_share"], 0.0, "double").alias("suffix_freq"))
+    types = _levels(df, column).select(F.col("level").alias(column), property_prefix("level").alias("prefix"),
+                                       property_suffix("level").alias("suffix"), "rows")
+
+    def merged(part: str) -> DataFrame:
+        levels = types.groupBy(F.col(part).alias("level")).agg(F.sum("rows").alias("rows"))
+        return _merged(levels, null_to_other=True)
+
+    prefixes = merged("prefix").select(F.col("level").alias("prefix_level"),
+                                       F.concat(F.lit("room_type_"), "merged").alias("prefix_column"))
+    suffixes = merged("suffix")
+    known = suffixes.where(F.col("level").isNotNull()).groupBy("merged").agg(F.sum("rows").alias("merged_rows"))
+    share = F.coalesce(F.try_divide(F.col("merged_rows"), F.lit(df.count())), F.lit(0.0))
+    shares = suffixes.join(known, "merged", "left").select(F.col("level").alias("suffix_level"), share.alias("suffix_freq"))
+    return (types.join(prefixes, F.col("prefix").eqNullSafe(F.col("prefix_level")), "left")
+            .join(shares, F.col("suffix").eqNullSafe(F.col("suffix_level")), "left")
+            .select(column, "prefix_column", "suffix_freq"))
 
 
 def cardinality_encoding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,16 +238,12 @@ class TargetEncoderModel:
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """Replace each encoded column by its value; unseen, null and target-less levels get the global mean.
 
-        The lookup has one row per (column, level); it is broadcast when its
-        size, counted here, is below the broadcast bound, else joined by key.
+        The lookup has one row per (column, level) and is joined by level.
         """
-        rows = self.lookup.count()
         out = df.select(*[q(k) for k in keep], *[q(c) for c in self.columns])
         for c in self.columns:
             side = self.lookup.where(F.col("column_name") == c).select(
                 F.col("level").alias(f"__lvl_{c}"), F.col("encoded").alias(f"__enc_{c}"))
-            if rows <= enc.BROADCAST_LIMIT:
-                side = F.broadcast(side)
             out = out.join(side, q(c) == F.col(f"__lvl_{c}"), "left").drop(f"__lvl_{c}")
         return out.select(*[q(k) for k in keep],
                           *[F.coalesce(F.col(f"__enc_{c}"), F.lit(self.global_mean)).alias(c) for c in self.columns])

@@ -32,8 +32,6 @@ BASELINE_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds", "latitude"
 FOCUSED_NUMERIC = ["bathrooms", "latitude", "longitude", "host_tenure_days", "number_of_reviews",
                    "review_scores_value"]
 FOCUSED_CATEGORY = "property_type"
-# Most one-hot columns the focused model makes from its category feature.
-VOCABULARY_LIMIT = 1_000
 # Columns dropped before the all-numeric model: text and links.
 # The original list also names id, which is kept here as the key of the scored
 # rows and left out of the features on its own.
@@ -82,7 +80,7 @@ def _with_tenure(df: DataFrame) -> DataFrame:
 
 
 class FocusedPreprocessor:
-    """Median fill of the focused numerics, mode fill of property type and its one-hot vocabulary."""
+    """Median fill of the focused numerics, and mode fill of property type and its training levels."""
 
     def __init__(self, numeric=FOCUSED_NUMERIC, category=FOCUSED_CATEGORY):
         self.numeric, self.category = list(numeric), category
@@ -92,35 +90,21 @@ class FocusedPreprocessor:
         self.medians = cleaning.MedianImputer(self.numeric).fit(train)
         self.modes = cleaning.ModeImputer([self.category]).fit(train)
         filled = self.modes.transform(train.select(self.category))
-        # The vocabulary becomes one literal column per level, so it must stay
-        # small: read at most one level past the limit and refuse beyond it.
-        levels = (filled.select(self.category).where(q(self.category).isNotNull()).distinct()
-                  .limit(VOCABULARY_LIMIT + 1).collect())
-        if len(levels) > VOCABULARY_LIMIT:
-            raise ValueError(f"{self.category} has more than {VOCABULARY_LIMIT} levels; "
-                             "encode it by target or frequency instead of one-hot")
-        self.vocabulary = sorted(r[0] for r in levels)
+        self.levels = filled.where(q(self.category).isNotNull()).distinct()
         return self
 
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
         base = _with_tenure(df).select(*[q(k) for k in keep], *self.numeric, self.category)
         return self.modes.transform(self.medians.transform(base))
 
-    def one_hot(self) -> list[F.Column]:
-        c = q(self.category)
-        return [F.when(c == v, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{self.category}_{i}")
-                for i, v in enumerate(self.vocabulary)]
-
-    def feature_names(self) -> list[str]:
-        return self.numeric + [f"{self.category}_{i}" for i in range(len(self.vocabulary))]
-
 
 def focused_feature_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focused model's seven features for listings to score, prepared with statistics of priced listings."""
     prep = FocusedPreprocessor().fit(training_rows(spark, data_dir))
     out = prep.transform(score_listings(spark, data_dir), ["id"])
-    known = F.col(FOCUSED_CATEGORY).isin(prep.vocabulary) if prep.vocabulary else F.lit(False)
-    return out.select("id", *FOCUSED_NUMERIC, FOCUSED_CATEGORY, known.alias("known"))
+    levels = prep.levels.select(F.col(FOCUSED_CATEGORY).alias("level"))
+    return out.join(levels, F.col(FOCUSED_CATEGORY) == F.col("level"), "left").select(
+        "id", *FOCUSED_NUMERIC, FOCUSED_CATEGORY, F.col("level").isNotNull().alias("known"))
 
 
 # ------------------------------------------------------------------ models
@@ -128,17 +112,18 @@ def focused_feature_preprocessing(spark: SparkSession, data_dir: str) -> DataFra
 class PriceModel:
     """A fitted price model: preprocessing, ensemble and the scale of its target."""
 
-    def __init__(self, features, spec, log_target, preprocess):
+    def __init__(self, features, spec, log_target, preprocess, categories=()):
         self.features, self.spec, self.log_target, self.preprocess = features, spec, log_target, preprocess
+        self.categories = list(categories)
 
     def fit(self, train: DataFrame) -> "PriceModel":
         prepared = self.preprocess(train)
         label = F.log1p(F.col("price")) if self.log_target else F.col("price")
-        self.model = m.fit_regressor(prepared, self.features, label, self.spec)
+        self.model = m.fit_regressor(prepared, self.features, label, self.spec, self.categories)
         return self
 
     def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        out = m.predict(self.model, self.preprocess(df), self.features, keep)
+        out = m.predict(self.model, self.preprocess(df), self.features, keep, self.categories)
         pred = F.expm1("prediction") if self.log_target else F.col("prediction")
         return out.select(*[q(k) for k in keep], pred.alias("predicted_price"))
 
@@ -208,7 +193,8 @@ def all_numeric_price_model_job(spark: SparkSession, data_dir: str, out_dir: str
     return _score_job(spark, data_dir, model, valid, "all-numeric-price-model", out_dir)
 
 
-def focused_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def focused_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            spec: m.ForestSpec = m.FOCUSED_FOREST) -> DataFrame:
     """Forest on log price from six numerics and one-hot property type; every listing to score priced."""
     rows = training_rows(spark, data_dir)
     train, valid = m.train_valid_split(rows, SPLIT_KEY)
@@ -216,10 +202,9 @@ def focused_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def preprocess(df: DataFrame) -> DataFrame:
         keep = [c for c in ["id", "price", "actual"] if c in df.columns]
-        base = prep.transform(df, keep)
-        return base.select(*keep, *FOCUSED_NUMERIC, *prep.one_hot())
+        return prep.transform(df, keep)
 
-    model = PriceModel(prep.feature_names(), m.FOCUSED_FOREST, True, preprocess).fit(train)
+    model = PriceModel(FOCUSED_NUMERIC, spec, True, preprocess, [FOCUSED_CATEGORY]).fit(train)
     return _score_job(spark, data_dir, model, valid, "focused-price-model", out_dir)
 
 
