@@ -25,7 +25,8 @@ class RangeRepair(ColumnEstimator):
     """Replace implausible values of one column by the median of plausible ones.
 
     Plausible values lie in (low, high]; values equal to ``low`` or above
-    ``high`` are replaced; values below ``low`` and nulls stay.
+    ``high`` are replaced; values below ``low`` and nulls stay. A table without
+    the column is left as it is.
     """
 
     def __init__(self, column: str = "bedrooms", low: float = 0.0, high: float = 10.0):
@@ -33,6 +34,8 @@ class RangeRepair(ColumnEstimator):
         self.column, self.low, self.high = column, low, high
 
     def _fit(self, df: DataFrame) -> "RangeRepairModel":
+        if self.column not in df.columns:
+            return RangeRepairModel(self.column, self.low, self.high, None)
         c = q(self.column).cast("double")
         valid = (c > self.low) & (c <= self.high)
         plausible = df.select(F.when(valid, c).alias(self.column))

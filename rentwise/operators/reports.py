@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.operators.stats import column_quantiles, grouped_quantiles, pearson, q
+from rentwise.operators.stats import column_counts, column_quantiles, grouped_quantiles, pearson, q
 
 
 def price_stats_by(df: DataFrame, group_col: str, price: str = "price", std: bool = False) -> DataFrame:
@@ -38,9 +38,9 @@ def ordered_by_labels(spark: SparkSession, stats: DataFrame, key: str, labels: l
 
 def price_quartiles(df: DataFrame, price: str = "price") -> tuple[int, float | None, float | None, float | None]:
     """(n, q1, q2, q3): count and interpolated quartiles of the non-null prices."""
-    n = df.where(q(price).isNotNull()).count()
-    q1, q2, q3 = column_quantiles(df.select(price), [price], [0.25, 0.5, 0.75])[price]
-    return n, q1, q2, q3
+    counts = column_counts(df, [price])
+    q1, q2, q3 = column_quantiles(df, [price], [0.25, 0.5, 0.75], counts=counts)[price]
+    return counts[price][1], q1, q2, q3
 
 
 def approximate_quartiles(df: DataFrame, price: str = "price", accuracy: int = 10_000) -> DataFrame:

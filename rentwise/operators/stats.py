@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentwise.sources.scratch import materialize
+
 
 def q(name: str) -> Column:
     """Column by exact name, safe for names with dots, spaces or slashes."""
@@ -60,9 +62,9 @@ def pearson(x: Column, y: Column) -> Column:
                   F.regr_sxy(y, x) / F.sqrt(sxx * syy))
 
 
-# Above this many distinct values in one column (or group), quantiles switch
-# from Spark's exact ``percentile`` aggregate, whose buffer holds every distinct
-# value of a group in one task, to the rank method below.
+# Up to this many distinct values in one column (or group), quantiles are read from
+# one ``percentile`` aggregate over the value counts, whose buffer holds them in one
+# task; beyond it, from ranks over sorted partitions. Both give the same numbers.
 PERCENTILE_BUFFER_LIMIT = 2_000_000
 
 
@@ -85,101 +87,72 @@ def column_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     Returns ``{column: [q(p) for p in probs]}``; an all-null column gives Nones.
     ``counts`` from :func:`column_counts` saves the sketch pass when the
     caller needs the counts anyway.
-    Columns with few distinct values use one ``percentile`` aggregate for all
-    of them; columns with very many use :func:`rank_quantiles`, which never
-    holds a column's values in one task.
+    NaN counts as null.
     """
     if not cols:
         return {}
-    probs = [float(p) for p in probs]
     counts = counts if counts is not None else column_counts(df, cols)
-    distinct = {c: counts[c][2] for c in cols}
-    small = [c for c in cols if distinct[c] <= buffer_limit]
-    large = [c for c in cols if distinct[c] > buffer_limit]
-    out: dict[str, list] = {}
-    if small:
-        # Counting equal values first means that each distinct value reaches the final task once, not once per map task.
-        counted = (long_format(df, small).where(F.col("value").isNotNull() & ~F.isnan("value"))
-                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
-        qs = counted.groupBy("column_name").agg(F.percentile("value", F.array(*[F.lit(p) for p in probs]), F.col("cnt")).alias("qs"))
-        found = {r["column_name"]: r["qs"] for r in qs.collect()}
-        for c in small:
-            out[c] = list(found[c]) if found.get(c) is not None else [None] * len(probs)
-    if large:
-        ranked = rank_quantiles(long_format(df, large), ["column_name"], probs)
-        out.update({k[0]: vals for k, vals in ranked.items()})
-    return out
-
-
-def rank_quantiles(long_df: DataFrame, key_cols: list[str], probs: list[float],
-                   value_col: str = "value", rows_per_partition: int = 1_000_000) -> dict:
-    """Exact interpolated quantiles for columns with a very large number of distinct values.
-
-    Returns ``{(key values...): [q(p) for p in probs]}``.
-
-    Values are first reduced to (key, value, count) with map-side combining, so
-    a value repeated a billion times is one row. Those rows are range-partitioned
-    and sorted by (key, value) and written to the checkpoint folder; per-partition
-    counts (one small row per partition and key) give every partition's rank
-    offset, and only the partitions that hold a wanted rank are scanned again
-    to read off the values at ranks floor(p(n-1)) and ceil(p(n-1)).
+    small = [c for c in cols if counts[c][2] <= buffer_limit]
+    large = [c for c in cols if counts[c][2] > buffer_limit]
+    found: dict[str, list] = {}
+    for chosen, method in ((small, percentile_quantiles), (large, rank_quantiles)):
+        if chosen:
+            counted = value_counts(long_format(df, chosen), ["column_name"], "value")
+            found.update({r["column_name"]: list(r["qs"]) for r in method(counted, ["column_name"], probs).collect()})
+    return {c: found.get(c, [None] * len(probs)) for c in cols}
+
+
+def value_counts(df: DataFrame, key_cols: list[str], value: str) -> DataFrame:
+    """Rows (keys..., ``__value``, ``__rows``) per key and distinct number; null and NaN are left out.
+
+    Equal values meet before the shuffle, so a value repeated a billion times is one row per map task.
     """
-    from pyspark.sql import Window
+    v = F.col("__value")
+    return (df.select(*key_cols, F.col(value).cast("double").alias("__value")).where(v.isNotNull() & ~F.isnan(v))
+            .groupBy(*key_cols, "__value").agg(F.count(F.lit(1)).alias("__rows")))
 
-    spark = long_df.sparkSession
-    from rentwise.sources.tables import checkpoint_dir
 
-    checkpoint_dir(spark)
-    v = F.col(value_col)
-    counted = (long_df.where(v.isNotNull() & ~F.isnan(v))
-               .groupBy(*key_cols, value_col).agg(F.count(F.lit(1)).alias("cnt")))
-    distinct = counted.count()
-    parts = max(1, math.ceil(distinct / rows_per_partition))
-    ranged = (counted.repartitionByRange(parts, *key_cols, value_col)
-              .sortWithinPartitions(*key_cols, value_col)
-              .withColumn("pid", F.spark_partition_id())
-              .checkpoint())
-    part_stats = ranged.groupBy(*key_cols, "pid").agg(F.sum("cnt").alias("part_rows"))
-    w = Window.partitionBy(*key_cols).orderBy("pid")
-    part_stats = part_stats.withColumn("offset", F.sum("part_rows").over(w) - F.col("part_rows"))
-    stats = part_stats.collect()
-    totals: dict = {}
-    for r in stats:
-        k = tuple(r[c] for c in key_cols)
-        totals[k] = totals.get(k, 0) + r["part_rows"]
-    wanted = []
-    for k, n in totals.items():
-        for p in probs:
-            pos = p * (n - 1)
-            wanted += [(k, math.floor(pos)), (k, math.ceil(pos))]
-    locate = []
-    for k, idx in set(wanted):
-        for r in stats:
-            if tuple(r[c] for c in key_cols) == k and r["offset"] <= idx < r["offset"] + r["part_rows"]:
-                locate.append((*k, r["pid"], idx))
-    schema = T.StructType([*[f for f in ranged.schema.fields if f.name in key_cols],
-                           T.StructField("pid", T.IntegerType()), T.StructField("idx", T.LongType())])
-    targets = spark.createDataFrame(locate, schema)
-    offsets = part_stats.select(*key_cols, "pid", "offset")
-    wp = Window.partitionBy(*key_cols, "pid").orderBy(value_col)
-    inside = (ranged.join(F.broadcast(targets.select(*key_cols, "pid").distinct()), [*key_cols, "pid"])
-              .withColumn("within", F.sum("cnt").over(wp) - F.col("cnt"))
-              .join(F.broadcast(offsets), [*key_cols, "pid"])
-              .withColumn("start", F.col("offset") + F.col("within")))
-    found = (inside.join(F.broadcast(targets), [*key_cols, "pid"])
-             .where((F.col("idx") >= F.col("start")) & (F.col("idx") < F.col("start") + F.col("cnt")))
-             .select(*key_cols, "idx", value_col).collect())
-    at = {(tuple(r[c] for c in key_cols), r["idx"]): r[value_col] for r in found}
-    out = {}
-    for k, n in totals.items():
-        vals = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = at[(k, lo)], at[(k, hi)]
-            vals.append(a + (pos - lo) * (b - a))
-        out[k] = vals
-    return out
+def percentile_quantiles(counted: DataFrame, key_cols: list[str], probs: list[float]) -> DataFrame:
+    """(keys..., ``qs``) from value counts, with each key's distinct values in one aggregation buffer."""
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
+    return counted.groupBy(*key_cols).agg(F.percentile("__value", wanted, F.col("__rows")).alias("qs"))
+
+
+def rank_quantiles(counted: DataFrame, key_cols: list[str], probs: list[float],
+                   rows_per_partition: int = 1_000_000) -> DataFrame:
+    """(keys..., ``qs``) from value counts, for keys with any number of distinct values.
+
+    The counts are range-partitioned by key and value. The rows in each
+    partition give the ranks it covers, and only partitions that cover a wanted
+    rank (the ones next to position p*(n-1)) are sorted to read its value off.
+    """
+    counted = materialize(counted.select(F.struct(*key_cols).alias("key"), "__value", "__rows"), "value-counts")
+    parts = max(1, math.ceil(counted.count() / rows_per_partition))
+    ranged = materialize(counted.repartitionByRange(parts, "key", "__value").withColumn("part", F.spark_partition_id()),
+                         "ranged-values")
+
+    rows, before = F.col("rows"), F.col("before")
+    key = Window.partitionBy("key")
+    pieces = ranged.groupBy("key", "part").agg(F.sum("__rows").alias("rows"))
+    pieces = pieces.select("*", (F.sum("rows").over(key.orderBy("part")) - rows).alias("before"),
+                           F.sum("rows").over(key).alias("n"))
+    positions = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("n") - 1)).alias("at"))
+                          for i, p in enumerate(probs)])
+    low, high = F.floor("at"), F.ceil("at")
+    wanted = (pieces.select("key", "part", "rows", "before", F.inline(positions))
+              .where((high >= before) & (low < before + rows)))
+
+    ranks = Window.partitionBy("key", "part").orderBy("__value")
+    start = before + F.sum("__rows").over(ranks) - F.col("__rows")
+    values = (ranged.join(wanted.select("key", "part", "before").distinct(), ["key", "part"])
+              .select("key", "part", "__value", "__rows", start.alias("start")))
+    beside = (values.join(wanted.select("key", "part", "i", "at"), ["key", "part"])
+              .where((high >= F.col("start")) & (low < F.col("start") + F.col("__rows")))
+              .groupBy("key", "i", "at").agg(F.min("__value").alias("a"), F.max("__value").alias("b")))
+    between = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(
+        (high - F.col("at")) * F.col("a") + (F.col("at") - low) * F.col("b"))
+    found = beside.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("i", between.alias("q")))).alias("found"))
+    return found.select("key.*", F.col("found.q").alias("qs"))
 
 
 def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value",
@@ -234,22 +207,11 @@ def grouped_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: l
                       buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group, as (group..., qs array).
 
-    A sketch pass estimates the distinct values of the largest group. Up to
-    ``buffer_limit`` they go through Spark's ``percentile`` per group (lazy,
-    one shuffle with partial aggregation); beyond it the rank method computes
-    them without holding a group in one task, and the small result is
-    returned as a DataFrame.
+    Groups without a number (null and NaN only) are left out. A sketch pass
+    estimates the distinct values of the largest group, which decides how the
+    quantiles are read from the value counts, not what they are.
     """
-    probs = [float(p) for p in probs]
-    v = F.col(value)
-    widest = (df.where(v.isNotNull()).groupBy(*group_cols)
-              .agg(F.approx_count_distinct(v, 0.05).alias("d")).agg(F.max("d")).first()[0])
-    if widest is None or widest <= buffer_limit:
-        return df.where(v.isNotNull()).groupBy(*group_cols).agg(
-            F.percentile(F.nanvl(v.cast("double"), F.lit(None).cast("double")), F.array(*[F.lit(p) for p in probs])).alias("qs"))
-    long = df.select(*group_cols, v.cast("double").alias("value"))
-    found = rank_quantiles(long, group_cols, probs)
-    schema = T.StructType([*[f for f in df.schema.fields if f.name in group_cols],
-                           T.StructField("qs", T.ArrayType(T.DoubleType()))])
-    rows = [(*k, v) for k, v in found.items()]
-    return df.sparkSession.createDataFrame(rows, schema).select(*group_cols, "qs")
+    widest = (df.where(F.col(value).isNotNull()).groupBy(*group_cols)
+              .agg(F.approx_count_distinct(value, 0.05).alias("d")).agg(F.max("d")).first()[0])
+    method = percentile_quantiles if widest is None or widest <= buffer_limit else rank_quantiles
+    return method(value_counts(df, group_cols, value), group_cols, probs)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentwise.operators import cleaning, encoding, models, profiling, reports
-from rentwise.operators.stats import column_quantiles, rank_quantiles, long_format
+from rentwise.operators.stats import column_quantiles, percentile_quantiles, rank_quantiles, value_counts
 
 
 def nums(spark, values, name="x"):
@@ -99,11 +99,39 @@ def test_quantile_methods_agree(spark):
     vals = [float((i * 7919) % 1000) / 7 for i in range(2000)] + [None, 3.0, 3.0]
     df = nums(spark, vals)
     exact = column_quantiles(df, ["x"], [0.0, 0.25, 0.5, 0.9, 1.0])["x"]
-    ranked = rank_quantiles(long_format(df, ["x"]), ["column_name"], [0.0, 0.25, 0.5, 0.9, 1.0],
-                            rows_per_partition=300)[("x",)]
+    counted = value_counts(df.withColumn("k", F.lit("x")), ["k"], "x")
+    ranked = rank_quantiles(counted, ["k"], [0.0, 0.25, 0.5, 0.9, 1.0], rows_per_partition=300).first()["qs"]
     assert ranked == pytest.approx(exact, rel=1e-12)
 
 
+def test_quantile_methods_agree_on_odd_groups(spark):
+    nan = float("nan")
+    rows = [(f"g{k % 40}", k % 3, float(k * 31 % 97)) for k in range(1500)]
+    rows += [("ties", 0, 5.0)] * 50 + [("one", None, 2.5), (None, 1, 1.0), (None, 1, 4.0), (None, None, 7.0)]
+    rows += [("empty", 0, None), ("empty", 0, nan), ("mixed", 0, nan), ("mixed", 0, 3.0), ("mixed", 0, None)]
+    df = spark.createDataFrame(rows, "a string, b int, v double")
+    counted, probs = value_counts(df, ["a", "b"], "v"), [0.0, 0.1, 0.5, 0.75, 1.0]
+    expected = {}
+    for a, b, v in rows:
+        if v is not None and v == v:
+            expected.setdefault((a, b), []).append(v)
+    for method in (percentile_quantiles, lambda *args: rank_quantiles(*args, rows_per_partition=100)):
+        got = {(r.a, r.b): r.qs for r in method(counted, ["a", "b"], probs).collect()}
+        assert got.keys() == expected.keys()
+        for key, values in expected.items():
+            values = sorted(values)
+            for p, q in zip(probs, got[key], strict=True):
+                at = p * (len(values) - 1)
+                low = int(at)
+                high = min(low + 1, len(values) - 1)
+                assert q == pytest.approx(values[low] + (at - low) * (values[high] - values[low]), rel=1e-12)
+
+
+def test_range_repair_without_the_column(spark):
+    df = nums(spark, [1, 2])
+    assert cleaning.RangeRepair("bedrooms").fit(df).transform(df).columns == ["x"]
+
+
 def test_encodings(spark):
     df = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("b", 60.0), (None, 70.0), ("c", None)],
                                "lvl string, price double")
