@@ -3,10 +3,10 @@
 1. Texts are compared as lower-case words without punctuation. Every benchmark
    item is cut into four-word seeds. Documents are scanned for
    them through a bit map of fixed size; what passes is joined to the real seeds.
-2. Seeds are weighed by how many documents hold them. An item is searched by its
-   rare seeds: those in few documents, and always at least the rarer half of its
-   own, so that an item copied everywhere is still found.
-3. Where rare seeds hit, the document's words around the hit are aligned with the
+2. Every place where a document holds a seed of an item is looked at, however common
+   the seed is: an edited copy may have kept only common ones. Places with too few of
+   the item's words to reach the lowest score are passed over.
+3. At the others, the document's words around the hit are aligned with the
    item's (Smith-Waterman over words). The score is the alignment's, divided by
    the item's length: 1 for a verbatim copy, lower for each word changed.
 
@@ -27,7 +27,6 @@ from rentwise.sources.scratch import materialize
 from rentwise.sources.tables import read_table
 
 SEED_WORDS = 4
-RARE_DOCS = 10          # a seed in at most this many documents is rare
 MIN_SCORE = 0.5
 MISMATCH = GAP = 0.5    # taken off for a changed, missing or added word
 MAP_BITS = 1 << 22      # of the seed map that every task gets (half a megabyte)
@@ -51,13 +50,18 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
 def _item_seeds(batches):
     for block in text_blocks(batches):
         texts = split_texts(block.column("text"), PUNCTUATION)
-        words = texts.hashes()
         at, owner = ngram_texts(texts, SEED_WORDS)
-        seeds = ngram_hashes(words, SEED_WORDS)[at]
-        lists = pa.ListArray.from_arrays(pa.array(texts.first, pa.int32()), pa.array(words.view(np.int64)))
+        seeds = ngram_hashes(texts.hashes(), SEED_WORDS)[at]
         yield pa.RecordBatch.from_arrays(
-            [block.column("item_id").take(pa.array(owner)), pa.array(seeds.view(np.int64)), pa.array(at - texts.first[owner], pa.int64()), lists.take(pa.array(owner))],
-            ["item_id", "seed", "at_item", "words"])
+            [block.column("item_id").take(pa.array(owner)), pa.array(seeds.view(np.int64)), pa.array(at - texts.first[owner], pa.int64()), pa.array(texts.n_words[owner], pa.int64())],
+            ["item_id", "seed", "at_item", "n_words"])
+
+
+def _item_words(batches):
+    for block in text_blocks(batches):
+        texts = split_texts(block.column("text"), PUNCTUATION)
+        lists = pa.ListArray.from_arrays(pa.array(texts.first, pa.int32()), pa.array(texts.hashes().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([block.column("item_id"), lists], ["item_id", "words"])
 
 
 def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     return docs.mapInArrow(scanned, "doc_id long, seed long, at_doc long").join(seeds.select("seed").distinct(), "seed", "left_semi")
 
 
-def _aligned(batches):
+def _aligned(batches, min_score: float):
     for block in text_blocks(batches):
         texts = split_texts(block.column("text"), PUNCTUATION)
         words, rows = texts.hashes().view(np.int64), []
@@ -90,8 +94,11 @@ def _aligned(batches):
             for place in places:
                 item = np.array(place["words"])
                 start = max(0, place["low"] - len(item) // 2)
-                score, end = align(item, own[start:place["high"] + len(item) + len(item) // 2])
-                rows.append((doc, place["item_id"], score / len(item), start + end))
+                around = own[start:place["high"] + len(item) + len(item) // 2]
+                # An alignment scores at most one for each item word that stands here.
+                if np.isin(item, around).sum() >= min_score * len(item):
+                    score, end = align(item, around)
+                    rows.append((doc, place["item_id"], score / len(item), start + end))
         columns = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()), strict=True)], ["doc_id", "item_id", "score", "last_word"])
 
@@ -99,24 +106,20 @@ def _aligned(batches):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``last_word`` of every document that holds a benchmark item."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
-    seeds = materialize(items.mapInArrow(_item_seeds, "item_id long, seed long, at_item long, words array<long>"), "benchmark-seeds")
-    hits = materialize(_seed_hits(docs, seeds), "seed-hits")
-
-    found_in = hits.groupBy("seed").agg(F.approx_count_distinct("doc_id").alias("n_docs"))
-    known = seeds.join(found_in, "seed")
-    middle = known.groupBy("item_id").agg(F.percentile_approx("n_docs", 0.5).alias("middle"))
-    rare = materialize(known.join(middle, "item_id").where(F.col("n_docs") <= F.greatest("middle", F.lit(RARE_DOCS))), "rare-seeds")
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).distinct()
+    seeds = materialize(items.mapInArrow(_item_seeds, "item_id long, seed long, at_item long, n_words long"), "benchmark-seeds")
+    hits = _seed_hits(docs, seeds)
 
     # Hits of one copy begin the item at about the same word.
     begin = F.col("at_doc") - F.col("at_item")
-    places = (hits.join(rare, "seed").withColumn("begin", begin)
-              .groupBy("doc_id", "item_id", F.floor(F.col("begin") / F.greatest(F.size("words"), F.lit(16))).alias("place"))
-              .agg(F.min("begin").alias("low"), F.max("begin").alias("high"), F.first("words").alias("words")))
+    places = (hits.join(seeds, "seed").withColumn("begin", begin)
+              .groupBy("doc_id", "item_id", F.floor(F.col("begin") / F.greatest("n_words", F.lit(16))).alias("place"))
+              .agg(F.min("begin").alias("low"), F.max("begin").alias("high")))
+    places = places.join(items.mapInArrow(_item_words, "item_id long, words array<long>"), "item_id")
     places = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "low", "high", "words")).alias("places")), "leak-places")
     few = places.count() <= BROADCAST_DOCS
     found = docs.join(F.broadcast(places) if few else places, "doc_id").select("doc_id", "text", "places")
-    found = found.mapInArrow(_aligned, "doc_id long, item_id long, score double, last_word long").where(F.col("score") >= min_score)
+    found = found.mapInArrow(lambda batches: _aligned(batches, min_score), "doc_id long, item_id long, score double, last_word long").where(F.col("score") >= min_score)
     return found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "last_word")).alias("best")).select("doc_id", "item_id", "best.*")
 
 
