@@ -1,7 +1,8 @@
 """Licences named or quoted in documents.
 
 Licence names are found as word sequences. Quoted licence texts are found by an
-exact containment join between text blocks (lines) and templates. Template words
+exact containment join between text blocks and templates. Blocks are overlapping
+runs of words, wherever the lines break, since licences are usually wrapped. Template words
 are ordered by how often they occur in all documents, rarest first. A block that
 holds the required part of a template's words cannot miss all of the template's
 first ones (prefix filter), has at least as many words (length filter), and after
@@ -88,11 +89,17 @@ def _contained_part(order: list[str], needed: int):
     return contained
 
 
+def _word_runs(words: Column, length: int) -> Column:
+    """Overlapping runs of ``words``; any ``2 * length`` consecutive words lie in one of them."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words), F.lit(0)), F.lit(length))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, F.lit(3 * length)))
+
+
 def quoted_licenses(docs: DataFrame, frequency: dict[str, int], containment: float = CONTAINMENT) -> Column:
-    """(label, containment) of each template that one of the text's lines contains."""
-    blocks = F.transform(F.split("text", "\n"), text_words)
+    """(label, containment) of each template that a run of the text's ``words`` contains."""
     found = []
     for text, label in TEMPLATES:
+        blocks = _word_runs(F.col("words"), len(text.split()))
         order = sorted(set(text.split()), key=lambda w: (frequency[w], w))
         needed = ceil(containment * len(order))
         maybe = F.arrays_overlap("known", _literals(order[:len(order) - needed + 1]))
@@ -107,13 +114,13 @@ def find_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     none = F.array().cast("array<struct<start:int,label:string>>")
     places = F.when(F.array_contains("words", "license"), phrase_places(F.col("words"))).otherwise(none)
     worded = worded.withColumn("known", F.array_intersect(_literals(_template_words()), "words"))
-    # A line can only hold a template's words if its text does, so other texts aren't looked at again.
+    # A block can only hold a template's words if its text does, so other texts aren't looked at again.
     templates = [set(text.split()) for text, _ in TEMPLATES]
     enough = [F.size(F.array_intersect("known", _literals(sorted(t)))) >= ceil(CONTAINMENT * len(t)) for t in templates]
-    worded = worded.select("doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "known", F.when(reduce(or_, enough), F.col("text")).alias("text"))
+    worded = worded.select("doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "known", F.when(reduce(or_, enough), F.col("words")).alias("words"))
     worded = materialize(worded, "license-words")
     quoted = quoted_licenses(worded, template_order(worded))
-    return worded.select("doc_id", "n_words", "places", F.when(F.col("text").isNotNull(), quoted).alias("quoted"))
+    return worded.select("doc_id", "n_words", "places", F.when(F.col("words").isNotNull(), quoted).alias("quoted"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
