@@ -33,7 +33,7 @@ from rentwise.sources.scratch import materialize
 from rentwise.sources.tables import read_table
 
 MAX_LABELLED = 20_000      # labelled documents to learn from; more are sampled by a hash of their id
-MAX_ENTRIES = 20_000       # lexicon candidates looked up in the documents that are not toxic
+MAX_COUNTED = 500_000      # entries that a task counts before it hands the counts on
 MIN_TOXIC_DOCS = 4
 MIN_WEIGHT = 2.0           # log of how many times as frequent an entry is in toxic documents
 PREFIX = range(4, 13)      # characters of a word's beginning that can be an entry
@@ -122,20 +122,28 @@ class ToxicityModel:
         return scored(text)
 
 
-def _document_counts(texts: DataFrame, wanted: frozenset[str] | None = None) -> DataFrame:
-    """In how many texts each entry occurs."""
+def _document_counts(texts: DataFrame) -> DataFrame:
+    """In how many toxic texts (``n``) and in how many others (``n_other``) each entry occurs."""
+    def handed_on(toxic, other):
+        entries = list(toxic | other)
+        return pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array([toxic[e] for e in entries], pa.int64()), pa.array([other[e] for e in entries], pa.int64())], ["entry", "n", "n_other"])
+
     def counted(batches):
-        counts = Counter()
+        toxic, other = Counter(), Counter()
         for block in text_blocks(batches):
-            for text in block.column("text").to_pylist():
-                counts.update(_entries(text) if wanted is None else _entries(text) & wanted)
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())], ["entry", "n"])
-    return texts.select("text").mapInArrow(counted, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
+            for text, label in zip(block.column("text").to_pylist(), block.column("toxic").to_pylist(), strict=True):
+                (toxic if label else other).update(_entries(text))
+            if len(toxic) + len(other) > MAX_COUNTED:
+                yield handed_on(toxic, other)
+                toxic, other = Counter(), Counter()
+        yield handed_on(toxic, other)
+
+    rows = texts.where("toxic in (0, 1)").select("text", "toxic").mapInArrow(counted, "entry string, n long, n_other long")
+    return rows.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("n_other").alias("n_other"))
 
 
-def _choose_entries(toxic: dict[str, int], other: dict[str, int], n_toxic: int, n_other: int) -> dict[str, float]:
-    """Weigh the entries, and keep one of those that find the same words."""
-    weight = {e: float(np.log((n + 0.5) / (n_toxic + 1)) - np.log((other.get(e, 0) + 0.5) / (n_other + 1))) for e, n in toxic.items()}
+def _choose_entries(toxic: dict[str, int], weight: dict[str, float]) -> dict[str, float]:
+    """Keep one of those entries that find the same words."""
     longer = Counter()
     for entry, n in toxic.items():
         shorter = entry.rstrip() if entry.endswith(" ") else entry[:-1]
@@ -143,7 +151,7 @@ def _choose_entries(toxic: dict[str, int], other: dict[str, int], n_toxic: int,
     chosen: dict[str, float] = {}
     for entry in sorted(toxic, key=len):
         parts = (entry[:k] for k in range(PREFIX[0], len(entry)))
-        if weight[entry] >= MIN_WEIGHT and longer[entry] < toxic[entry] and not any(chosen.get(p, -1.0) >= weight[entry] - 0.5 for p in parts):
+        if longer[entry] < toxic[entry] and not any(chosen.get(p, -1.0) >= weight[entry] - 0.5 for p in parts):
             chosen[entry] = weight[entry]
     return chosen
 
@@ -152,16 +160,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their id.
-    Only entry counts and one weight and length per sampled document reach the driver.
+    Only the entries that toxic documents hold far more often, and one weight and length per sampled document reach the driver.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     texts = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-texts")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    toxic = _document_counts(texts.where("toxic = 1")).where(F.col("n") >= MIN_TOXIC_DOCS).orderBy(F.desc("n"), "entry").limit(MAX_ENTRIES)
-    toxic = {r["entry"]: r["n"] for r in toxic.collect()}
-    other = {r["entry"]: r["n"] for r in _document_counts(texts.where("toxic = 0"), frozenset(toxic)).collect()}
-    weights = _choose_entries(toxic, other, sizes.get(1, 0), sizes.get(0, 0))
+    weight = F.log((F.col("n") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("n_other") + 0.5) / (sizes.get(0, 0) + 1))
+    candidates = _document_counts(texts).where(F.col("n") >= MIN_TOXIC_DOCS).select("entry", "n", weight.alias("weight")).where(F.col("weight") >= MIN_WEIGHT)
+    candidates = candidates.orderBy("entry").collect()
+    weights = _choose_entries({r["entry"]: r["n"] for r in candidates}, {r["entry"]: r["weight"] for r in candidates})
 
     untuned = ToxicityModel(weights, exceptions)
 
