@@ -4,7 +4,8 @@ Known forms are assignments to a password, token or key, access key ids and long
 hexadecimal strings. Besides those, long strings that follow a sensitive word
 are measured for novelty: a zstandard compressor is primed with common identifiers
 and the text around the string, and the bytes it still needs for the string are
-counted. A string that does not shrink is random, so it is reported too.
+counted. A string that needs about as many as random characters of the same kinds
+is random, so it is reported too.
 
 Nulls and odd rows: a null text holds nothing. Repeated rows are each reported;
 other columns are ignored.
@@ -12,7 +13,11 @@ other columns are ignored.
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +30,7 @@ from rentwise.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
 MIN_ASSIGNED = 6
-MIN_NOVELTY = 0.85      # compressed bytes for each byte of the string
+MIN_NOVELTY = 0.85      # compressed bytes for each one that a random string needs
 AROUND = 400            # characters on either side that prime the compressor
 REDACTED = "[secret]"
 
@@ -46,13 +51,40 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 000000000000000
 """
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings, for each of its bytes."""
-    around = f"{IDENTIFIERS}{text[max(0, start - AROUND):start]} {text[end:end + AROUND]}".encode(errors="replace")
-    primed = zstandard.ZstdCompressionDict(around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _added_bytes(text: str, around: str) -> int:
+    """Compressed bytes that ``text`` adds to its surroundings."""
+    primed = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode(errors="replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False, write_checksum=False)
-    string = text[start:end].encode(errors="replace")
-    return (len(compressor.compress(string)) - len(compressor.compress(b""))) / len(string)
+    return len(compressor.compress(text.encode(errors="replace"))) - len(compressor.compress(b""))
+
+
+@lru_cache(maxsize=4096)
+def _random_bytes(length: int, alphabet: str) -> int:
+    """Compressed bytes that a random string needs."""
+    return _added_bytes("".join(random.Random(length).choices(alphabet, k=length)), "")
+
+
+def _alphabet(text: str) -> str:
+    """All characters of the kinds that ``text`` is made of."""
+    used = set(text)
+    kinds = ("abcdef", string.ascii_lowercase), ("ABCDEF", string.ascii_uppercase), (string.digits, string.digits)
+    letters = "".join(few if used & set(every) <= set(few) else every for few, every in kinds if used & set(every))
+    return letters + "".join(sorted(used - set(string.ascii_letters + string.digits)))
+
+
+def _like_words(text: str) -> bool:
+    """Whether a string has hardly any digits and its letters are as uneven as those of words."""
+    letters = Counter(filter(str.isalpha, text.lower()))
+    pairs = letters.total() * (letters.total() - 1)
+    return 20 * sum(map(str.isdigit, text)) < len(text) and sum(n * (n - 1) for n in letters.values()) > 0.055 * pairs
+
+
+def novelty(text: str, start: int, end: int) -> float:
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, for each one that a random string of its length and alphabet needs."""
+    around = f"{text[max(0, start - AROUND):start]} {text[end:end + AROUND]}"
+    found = text[start:end]
+    # Long names of many words also fill an alphabet, so they are held against their plain length.
+    return _added_bytes(found, around) / (len(found) if _like_words(found) else _random_bytes(len(found), _alphabet(found)))
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
