@@ -7,6 +7,9 @@ and the text around the string, and the bytes it still needs for the string are
 counted. A string that needs about as many as random characters of the same kinds
 is random, so it is reported too.
 
+The string may stand below its sensitive word, and may be wrapped over several
+lines, as private keys are.
+
 Nulls and odd rows: a null text holds nothing. Repeated rows are each reported;
 other columns are ignored.
 """
@@ -39,7 +42,14 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT_WORDS = ("key", "auth", "bearer", "credential", "private", "pwd", "passphrase", "signature", "session", "secret", "token", "passw")
-_CANDIDATE = re.compile(rf"""(?:{"|".join(_CONTEXT_WORDS)})[a-z_-]{{0,16}}[^a-z0-9\n]{{1,6}}(?:is\x20|bearer\x20|basic\x20)?["'`]?([a-z0-9+/_.~=-]{{16,}})""", re.IGNORECASE | re.ASCII)
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"      # as it is, or escaped in a quoted string
+_GAP = r"(?:\s|\\[rn])*"
+_KEY_BLOCK = rf"-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY[A-Z\x20]*-----{_GAP}(?:[a-z-]+:\x20[^\r\n\\]*(?:[\r\n]|\\[rn]){_GAP})*"
+_CONTEXT = rf"""(?:{"|".join(_CONTEXT_WORDS)})[a-z_-]{{0,16}}(?:\\[rn]|[^a-z0-9]){{1,6}}\s*(?:is\x20|bearer\x20|basic\x20)?["'`]?"""
+_CANDIDATE = re.compile(rf"(?:{_KEY_BLOCK}|{_CONTEXT})([a-z0-9+/_.~=-]{{16,}})", re.IGNORECASE | re.ASCII)
+_NEXT_LINE = re.compile(rf"""[\x20\t]*{_BREAK}[\x20\t]*([A-Za-z0-9+/=]+)(?=[\x20\t]*(?:{_BREAK}|["'`]|\Z))""")
+_PUBLIC_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PUBLIC KEY[A-Z ]*-----\s*\Z")
+WRAPPED = 60            # characters of a line that a shorter last one can follow
 
 #: Identifiers and phrases that code and settings are full of.
 IDENTIFIERS = """
@@ -87,6 +97,19 @@ def novelty(text: str, start: int, end: int) -> float:
     return _added_bytes(found, around) / (len(found) if _like_words(found) else _random_bytes(len(found), _alphabet(found)))
 
 
+def _last_line_end(text: str, start: int, end: int) -> int:
+    """Where the string ``text[start:end]`` ends with its following lines: as long as the first one, the last may be shorter."""
+    width, lines = end - start, 1
+    while line := _NEXT_LINE.match(text, end):
+        size = len(line[1])
+        if size > width or size < width and lines == 1 and width < WRAPPED:
+            break
+        end, lines = line.end(1), lines + 1
+        if size < width:
+            break
+    return end
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of each secret, in order; the kind is an index of ``KINDS``."""
     if not text:
@@ -100,6 +123,9 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
         known = list(spans)
         for match in _CANDIDATE.finditer(text):
             start, end = match.span(1)
+            if _PUBLIC_BLOCK.search(text, max(0, start - 80), start):
+                continue
+            end = _last_line_end(text, start, end)
             if not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= MIN_NOVELTY:
                 spans.append((start, 3, end))
     return sorted(spans)
