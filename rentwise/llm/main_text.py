@@ -7,6 +7,10 @@ blocks of the same element, pay for being labelled differently. The labelling wi
 lowest total cost is the minimum cut of the graph whose terminal capacities are
 the costs, and is found with augmenting paths.
 
+Class and id words only lean a block towards boilerplate, since layouts are named
+after their parts too ("has-sidebar"): a long text without links outweighs one such
+element around it, and an article or main element sets the cost anew.
+
 Nulls and odd rows: a null or empty page has an empty text. Unclosed elements end
 with the one around them. Repeated rows are each returned; other columns are ignored.
 """
@@ -23,6 +27,8 @@ from pyspark.sql import functions as F
 
 from rentwise.sources.tables import read_table
 
+BOILERPLATE = 12.0  # cost of a block as content in an element that is never content
+NAMED = 4.0         # the same for each element around it with a boilerplate word as its class or id
 SMOOTHNESS = 1.0    # between neighbouring blocks, and again between blocks of one element
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
@@ -33,6 +39,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _BOILERPLATE_ELEMENTS = frozenset("nav footer aside form button dialog menu".split())
 _CONTENT_ELEMENTS = frozenset("article main".split())
+_NEVER_AROUND_CONTENT = _BOILERPLATE_ELEMENTS - {"form"}    # some sites put the whole page in a form
+_REPLY_NAMES = frozenset("comment comments disqus replies".split())
 _BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar "
@@ -51,7 +59,10 @@ def page_blocks(page: str) -> list[tuple[str, int, float]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lean = stack[-1][1] + 3.0 * min(1.0, linked / len(text)) - min(2.0, len(text) / 100)
+            around = stack[-1][1]
+            lean = around + 3.0 * min(1.0, linked / len(text)) - min(2.0, len(text) / 100)
+            if 0 < around < BOILERPLATE:
+                lean -= min(NAMED, max(0, len(text) - linked) / 100)
             blocks.append((text, stack[-1][2], lean))
         linked = 0
 
@@ -86,10 +97,14 @@ def page_blocks(page: str) -> list[tuple[str, int, float]]:
             around, opened = stack[-1][1], opened + 1
             named = {word for value in _NAMES.findall(match[4]) for word in _WORD.findall(value.lower())}
             lean = around
-            if name in _BOILERPLATE_ELEMENTS or named & _BOILERPLATE_NAMES and name not in _CONTENT_ELEMENTS | {"body", "html"} or name == "header" and around >= 0:
-                lean = 12.0
-            elif name in _CONTENT_ELEMENTS and around < 12:
-                lean = -8.0
+            if name in _BOILERPLATE_ELEMENTS or name == "header" and around >= 0:
+                lean = BOILERPLATE
+            elif name in _CONTENT_ELEMENTS:
+                # Replies are often articles too, in an element named after them.
+                if not (around > 0 and named & _REPLY_NAMES or any(element in _NEVER_AROUND_CONTENT for element, _, _ in stack)):
+                    lean = -8.0
+            elif named & _BOILERPLATE_NAMES and name not in ("body", "html") and around < BOILERPLATE:
+                lean = min(max(around, 0.0) + NAMED, BOILERPLATE - 1)
             # Paragraph-like elements belong to the element around them.
             number = stack[-1][2] if name in _CLOSED_BY_NEXT or re.fullmatch("h[1-6]", name) else opened
             stack.append((name, lean, number))
