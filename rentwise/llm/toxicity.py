@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters and accents to plain ones, digits
-and signs that stand for letters to those letters. An Aho-Corasick automaton
+and signs that stand for letters to those letters, all other signs to gaps. An Aho-Corasick automaton
 then finds every lexicon entry at the start of a word, leaves out those inside an
 exception phrase, and the entries' weights are added up and normalised by the
 length of the text. A logistic curve turns that into a score from 0 to 1.
@@ -48,23 +48,34 @@ LOOKALIKES = dict(zip("аеорсухкмтвніјѕԁһѵαεορτυνικ",
 SUBSTITUTES = dict(zip("0134578@$", "oieastbas", strict=True))
 
 
-def _folding() -> dict[int, str]:
-    table = {}
-    for code in range(0x250):
-        low = chr(code).lower()
-        plain = unicodedata.normalize("NFKD", low)[0]
-        table[code] = SUBSTITUTES.get(chr(code)) or (plain if plain.isalpha() else " ")
-    for letter, plain in LOOKALIKES.items():
-        table[ord(letter)] = table[ord(letter.upper()[0])] = plain
-    return table | dict.fromkeys(range(0x300, 0x370), "") | dict.fromkeys((0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, 0xAD), "")
+class _Folding(dict):
+    """What each character becomes, by its code; worked out when it is first met."""
 
+    def __missing__(self, code: int) -> str:
+        self[code] = folded = _fold_character(chr(code))
+        return folded
 
-_FOLDING = _folding()
+
+def _fold_character(char: str) -> str:
+    if char in SUBSTITUTES:
+        return SUBSTITUTES[char]
+    if unicodedata.category(char) == "Cf" or unicodedata.name(char, "").startswith(("COMBINING ", "VARIATION SELECTOR")):
+        return ""
+    low = char.lower()[0]
+    plain = unicodedata.normalize("NFKD", low)[0]
+    plain = LOOKALIKES.get(plain, plain)
+    if plain.isascii() and plain.isalpha():
+        return plain
+    # Vowel signs and the like belong to the words of their scripts.
+    return low if low.isalpha() or unicodedata.category(low).startswith("M") else " "
+
+
+_FOLDING = _Folding()
 
 
 def fold(text: str | None) -> str:
     """Plain lower-case words between single-character gaps, with a gap at either end."""
-    return f" {(text or '').translate(_FOLDING)} "
+    return f" {unicodedata.normalize('NFKC', text or '').translate(_FOLDING)} "
 
 
 def _entries(text: str | None) -> set[str]:
