@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.sources.scratch import materialize
@@ -27,7 +27,7 @@ from rentwise.sources.tables import read_table
 
 #: (host and path, verdict): a rule holds for the host, its subdomains and every path that begins so; the longest wins.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-STEPS = 8
+TOLERANCE = 1e-6    # summed change of the ranks at which they count as settled
 DAMPING = 0.85
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -66,21 +66,23 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return every.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, *, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after ``steps`` steps from ``seeds`` (host, trusted, blocked)."""
+def propagate(edges: DataFrame, seeds: DataFrame, *, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` that spread from ``seeds`` (host, trusted, blocked), until a step changes the ranks by less than ``tolerance`` in all."""
     both = edges.select(F.lit("trust").alias("kind"), "source", "target", "weight").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
     total = both.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     flows = materialize(both.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("weight") / F.col("total")).alias("part")), "host-flows")
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "seed")).where("seed > 0")
-    start = start.join(start.groupBy("kind").agg(F.sum("seed").alias("total")), "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("rank"))
-    start = materialize(start, "host-seeds")
-    ranks = start
-    for _ in range(steps):
-        moved = (ranks.withColumnRenamed("host", "source").join(flows, ["kind", "source"])
-                 .select("kind", F.col("target").alias("host"), (damping * F.col("rank") * F.col("part")).alias("rank")))
-        again = start.select("kind", "host", ((1 - damping) * F.col("rank")).alias("rank"))
-        ranks = materialize(moved.unionByName(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+    first = (1 - damping) * F.col("seed") / F.col("total")
+    ranks = start.join(start.groupBy("kind").agg(F.sum("seed").alias("total")), "kind").select("kind", "host", first.alias("rank"), first.alias("change"))
+    while True:
+        step = Observation()
+        ranks = materialize(ranks.observe(step, F.sum("change").alias("change")), "host-ranks")
+        if (step.get["change"] or 0.0) < tolerance:
+            break
+        moved = damping * F.col("change") * F.col("part")
+        moved = ranks.where("change > 0").withColumnRenamed("host", "source").join(flows, ["kind", "source"]).select("kind", F.col("target").alias("host"), moved.alias("rank"), moved.alias("change"))
+        ranks = moved.unionByName(ranks.withColumn("change", F.lit(0.0))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("change").alias("change"))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
