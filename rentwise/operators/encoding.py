@@ -130,7 +130,7 @@ def one_hot_exprs(c: Column, prefix: str, levels: list[str]) -> list[Column]:
 
 
 def rare_one_hot_levels(stats: ColumnStats, threshold: int = RARE_THRESHOLD) -> tuple[list[str], list[str]]:
-    """Levels after null becomes ``nan`` and rare levels and ``nan`` become ``Other``.
+    """Levels after null becomes ``nan`` and rare levels become ``Other``.
 
     Returns (frequent levels kept as themselves, output levels).
     """
@@ -138,7 +138,7 @@ def rare_one_hot_levels(stats: ColumnStats, threshold: int = RARE_THRESHOLD) ->
     for k, v in stats.rows.items():
         t = NULL_TEXT if k is None else k
         text_rows[t] = text_rows.get(t, 0) + v
-    frequent = sorted(k for k, v in text_rows.items() if v >= threshold and k != NULL_TEXT)
+    frequent = sorted(k for k, v in text_rows.items() if v >= threshold)
     has_other = any(k not in frequent for k in text_rows)
     levels = sorted(set(frequent) | ({OTHER} if has_other else set()))
     return frequent, levels
@@ -265,11 +265,16 @@ class CategoryEncoderModel(FittedModel):
             elif m == "binary":
                 cols.append(binary_code(c).alias(e["outputs"][0]))
             elif m == "target":
-                src = rare_merge_expr(c, e["frequent"], null_to_other=False) if e.get("merge_rare") else c
-                cols.append(map_lookup(src, e["codes"], e["global_mean"], "double").alias(e["outputs"][0]))
+                cols.append(map_lookup(c, e["codes"], e["global_mean"], "double").alias(e["outputs"][0]))
+            elif m == "fold_target":
+                # One value for each fold of rows; a level without one gets the fold's mean.
+                folds = [F.create_map(F.lit("mean"), F.array(*[F.lit(v).cast("double") for v in e["means"]]))["mean"]]
+                if e["codes"]:
+                    pairs = [x for k, v in e["codes"].items() for x in (F.lit(k), F.array(*[F.lit(y).cast("double") for y in v]))]
+                    folds.insert(0, F.try_element_at(F.create_map(*pairs), c))
+                cols.append(F.coalesce(*folds)[F.pmod(q(e["fold_by"]), F.lit(len(e["means"]))).cast("int")].alias(e["outputs"][0]))
             elif m == "frequency":
-                src = rare_merge_expr(c, e["frequent"], null_to_other=False) if e.get("merge_rare") else c
-                cols.append(map_lookup(src, e["codes"], 0.0, "double").alias(e["outputs"][0]))
+                cols.append(map_lookup(c, e["codes"], 0.0, "double").alias(e["outputs"][0]))
             elif m == "custom":
                 parts = property_type_exprs(e["column"], e["fitted"], e["prefix"], e["outputs"][-1])
                 cols += [p.alias(name) for p, name in zip(parts, e["outputs"])]
@@ -278,6 +283,14 @@ class CategoryEncoderModel(FittedModel):
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.select(*[q(k) for k in self.keep if k in df.columns], *self.exprs())
 
+    def features(self, encoded: DataFrame, key: str = "id") -> DataFrame:
+        """``key``, ``feature`` and ``value`` for every encoded column of rows that ``transform`` returned."""
+        names = {out: name for e in self.entries for out, name in zip(e["outputs"], e["names"])}
+        if not names:
+            return encoded.select(key, F.lit("").alias("feature"), F.lit(0.0).alias("value")).limit(0)
+        long = long_format(encoded, list(names), keep=[key])
+        return long.select(key, map_lookup(F.col("column_name"), names, None, "string").alias("feature"), "value")
+
     def save(self, path: str) -> None:
         """Save the fitted plan as JSON through Spark, so any shared file system works."""
         import json
@@ -287,10 +300,10 @@ class CategoryEncoderModel(FittedModel):
         spark.createDataFrame([(payload,)], "state string").coalesce(1).write.mode("overwrite").json(path)
 
     @classmethod
-    def load(cls, path: str) -> "CategoryEncoderModel":
+    def load(cls, path: str, spark=None) -> "CategoryEncoderModel":
         import json
 
-        spark = _active_session()
+        spark = spark or _active_session()
         state = json.loads(spark.read.json(path).first()["state"])
         return cls(state["entries"], state["keep"])
 
@@ -298,11 +311,12 @@ class CategoryEncoderModel(FittedModel):
 def unique_output_names(entries: list[dict], keep: list[str]) -> None:
     """Make output names unique ignoring case (Spark resolves names case-insensitively).
 
-    A later clash gets ``_2``, ``_3``, ... appended; the first keeps its name.
+    A later clash gets ``_2``, ``_3``, ... appended; the first keeps its name. The
+    entry's ``names`` keep all of them as they were.
     """
     seen = {k.lower() for k in keep}
     for e in entries:
-        names = []
+        e["names"], names = list(e["outputs"]), []
         for n in e["outputs"]:
             cand, i = n, 2
             while cand.lower() in seen:
@@ -328,19 +342,23 @@ def _one_hot_entry(col: str, s: ColumnStats, merge_rare: bool, prefix: str | Non
             "levels": levels, "prefix": prefix, "outputs": [f"{prefix}_{v}" for v in levels]}
 
 
+def _per_level(s: ColumnStats, codes: dict, merge_rare: bool) -> dict:
+    """Each fitted level's own code, the one of ``Other`` for rare levels. Levels not seen in fitting have none."""
+    rare = set(s.rare()) if merge_rare else ()
+    return {k: codes[OTHER if k in rare else k] for k in s.levels}
+
+
 def _target_entry(col: str, s: ColumnStats, g, merge_rare: bool, out: str) -> dict:
-    frequent = sorted(k for k in s.levels if s.rows[k] >= RARE_THRESHOLD) if merge_rare else []
-    base = s.merged() if merge_rare else s
-    return {"column": col, "method": "target", "merge_rare": merge_rare, "frequent": frequent,
-            "codes": target_codes(base, g), "global_mean": g, "outputs": [out],
+    codes = target_codes(s.merged() if merge_rare else s, g)
+    return {"column": col, "method": "target", "merge_rare": merge_rare,
+            "codes": _per_level(s, codes, merge_rare), "global_mean": g, "outputs": [out],
             "rare_merged": len(s.rare()) if merge_rare else None}
 
 
 def _frequency_entry(col: str, s: ColumnStats, merge_rare: bool, out: str) -> dict:
-    frequent = sorted(k for k in s.levels if s.rows[k] >= RARE_THRESHOLD) if merge_rare else []
-    base = s.merged() if merge_rare else s
-    return {"column": col, "method": "frequency", "merge_rare": merge_rare, "frequent": frequent,
-            "codes": frequency_codes(base), "outputs": [out],
+    codes = frequency_codes(s.merged() if merge_rare else s)
+    return {"column": col, "method": "frequency", "merge_rare": merge_rare,
+            "codes": _per_level(s, codes, merge_rare), "outputs": [out],
             "rare_merged": len(s.rare()) if merge_rare else None}
 
 
@@ -379,6 +397,67 @@ class CardinalityEncoder:
         return CategoryEncoderModel(entries, self.keep)
 
 
+class FoldTargetEncoder:
+    """Target-encode category columns so that no row's own target enters its features.
+
+    Rows fall into folds by the remainder of a whole-number key. A row's value is
+    the smoothed mean target of its level over the other folds; a null level, or one
+    without a target there, gets the other folds' mean. Columns of up to 4 levels
+    get plain dummies. In those of more than 50 levels, the ones seen fewer than 10 times are merged first.
+    """
+
+    def __init__(self, target: str = "price", fold_by: str = "id", folds: int = 5, max_unique: int = 100, keep: list[str] | None = None):
+        self.target, self.fold_by, self.folds = target, fold_by, folds
+        self.max_unique, self.keep = max_unique, list(keep or [])
+
+    def fit(self, df: DataFrame) -> CategoryEncoderModel:
+        from rentwise.operators.profiling import detect_categoricals
+
+        cats = detect_categoricals(df, self.max_unique, exclude=[self.target])
+        plain = collect_stats(df, [c for c, k in cats.items() if k <= 4])
+        wide = [c for c, k in cats.items() if k > 4]
+        fold = F.pmod(q(self.fold_by), F.lit(self.folds)).cast("int")
+        t = F.col("__target")
+        keyed = df.select(*[q(c) for c in wide], fold.alias("__fold"), q(self.target).cast("double").alias("__target"))
+        sums = [F.count(F.lit(1)).alias("rows"), F.count(t).alias("n"), F.coalesce(F.sum(t), F.lit(0.0)).alias("total")]
+        counts = {c: {} for c in wide}      # column -> (level, fold) -> (rows, n, total); fewer than 100 levels each
+        if wide:
+            for r in long_format(keyed, wide, "string", keep=["__fold", "__target"]).groupBy("column_name", "value", "__fold").agg(*sums).collect():
+                counts[r["column_name"]][r["value"], r["__fold"]] = (r["rows"], r["n"], r["total"])
+        every = {r["__fold"]: (r["n"], r["total"]) for r in keyed.groupBy("__fold").agg(*sums).collect()}
+
+        def outside(found: dict, k: int) -> tuple[int, float]:
+            others = [found[f] for f in sorted(found, key=str) if f != k]
+            return sum(n for n, _ in others), sum(total for _, total in others)
+
+        means = [total / n if n else None for n, total in (outside(every, k) for k in range(self.folds))]
+        entries = []
+        for col, k in cats.items():
+            if k <= 4:
+                e = _one_hot_entry(col, plain[col], False)
+            else:
+                e = {"column": col, "method": "fold_target", "fold_by": self.fold_by, "means": means, "outputs": [f"{col}_target_encoded"],
+                     "codes": self._codes(counts[col], k > 50, means, outside)}
+            entries.append(e | {"unique_values": k})
+        unique_output_names(entries, self.keep)
+        return CategoryEncoderModel(entries, self.keep)
+
+    def _codes(self, counts: dict, merge_rare: bool, means: list, outside) -> dict:
+        """Each level's value for rows of each fold."""
+        rows: dict = {}
+        for (level, _), (n, _, _) in counts.items():
+            rows[level] = rows.get(level, 0) + n
+        merged = {level: OTHER if merge_rare and n < RARE_THRESHOLD else level for level, n in rows.items() if level is not None}
+        by_fold: dict = {}
+        for (level, fold), (_, n, total) in sorted(counts.items(), key=str):
+            if level is not None:
+                found = by_fold.setdefault(merged[level], {})
+                before = found.get(fold, (0, 0.0))
+                found[fold] = (before[0] + n, before[1] + total)
+        value = {m: [smoothed(*outside(found, k), means[k]) for k in range(self.folds)] for m, found in by_fold.items()}
+        return {level: value[m] for level, m in merged.items()}
+
+
 def encoding_summary(model: CategoryEncoderModel) -> DataFrame:
     """Per encoded column: method, level count, output column count, global mean and merged levels."""
     spark = _active_session()

@@ -181,9 +181,10 @@ FEATURE_COLUMNS = ["id", "last_scraped", "price", "neighbourhood_tier", "dist_to
                    "has_dryer", "host_age_years", "host_type"]
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Listings with parsed price, price tier, distance, all amenity flags and host age and type."""
-    return with_host_age(with_amenity_flags(with_distance(with_tier(priced(df)))))
+def enrich(df: DataFrame, tiers: bool = True) -> DataFrame:
+    """Listings with parsed price, distance, all amenity flags, host age and type, and the price tier if ``tiers``."""
+    df = priced(df)
+    return with_host_age(with_amenity_flags(with_distance(with_tier(df) if tiers else df)))
 
 
 def feature_engineering_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

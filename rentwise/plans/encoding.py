@@ -18,6 +18,7 @@ from rentwise.operators.stats import numeric_columns, q
 from rentwise.plans.common import cleaned_listings, listings, priced, score_listings
 from rentwise.plans.sqlparts import PRICE as PRICE_SQL
 from rentwise.plans.sqlparts import TEXT_TYPES, columns_of, values_of
+from rentwise.sources.scratch import materialize
 from rentwise.sources.tables import FILE_ORDER, scratch_path
 
 RARE = enc.RARE_THRESHOLD
@@ -62,7 +63,7 @@ def one_hot_vocabulary(spark: SparkSession, data_dir: str, column: str = "room_t
         F.col("rows").alias("ones"))
     text = levels.select(F.coalesce("level", F.lit(NULL_TEXT)).alias("level"), "rows") \
         .groupBy("level").agg(F.sum("rows").alias("rows"))
-    merged = text.select(F.when((F.col("rows") < RARE) | (F.col("level") == NULL_TEXT), F.lit(enc.OTHER))
+    merged = text.select(F.when(F.col("rows") < RARE, F.lit(enc.OTHER))
                          .otherwise(F.col("level")).alias("level"), "rows") \
         .groupBy("level").agg(F.sum("rows").alias("ones"))
     rare = merged.select(F.lit("rare_merged").alias("variant"), "level",
@@ -206,6 +207,38 @@ def configured_encoding_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out_dir}/encoded")
 
 
+def score_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every listing to score and encoded feature, with encoders fitted on the cleaned file and loaded in a new session.
+
+    Every table gets the same features, whatever its values are. Writes
+    ``encoder`` and ``matrix``, numeric columns followed by encoded ones, under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "score-matrix")
+    enc.CardinalityEncoder(target="price").fit(cleaned_listings(spark, data_dir)).save(f"{out_dir}/encoder")
+    later = spark.newSession()
+    score = score_listings(later, data_dir)
+    model = enc.CategoryEncoderModel.load(f"{out_dir}/encoder", later)
+    return _written_features(model, score, out_dir)
+
+
+def _written_features(model: enc.CategoryEncoderModel, df: DataFrame, out_dir: str) -> DataFrame:
+    """Write the matrix of ``df`` and return its encoded features, one a row."""
+    model.keep = numeric_columns(df)
+    return model.features(materialize(model.transform(df), "matrix", f"{out_dir}/matrix"))
+
+
+def leak_free_training_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price encodings of the cleaned file's category columns in which no row's own price takes part.
+
+    Writes ``matrix`` under ``out_dir``: numeric columns, dummies of columns of up to 4
+    values, and these features.
+    """
+    df = cleaned_listings(spark, data_dir)
+    model = enc.FoldTargetEncoder(target="price", keep=numeric_columns(df)).fit(df)
+    features = _written_features(model, df, out_dir or scratch_path(spark, "leak-free-matrix"))
+    return features.where(F.col("feature").isin([e["names"][0] for e in model.entries if e["method"] == "fold_target"]))
+
+
 class TargetEncoderModel:
     """Smoothed target encodings of several columns, saved as one Parquet lookup and reloaded."""
 
@@ -254,8 +287,9 @@ def encoder_state_roundtrip(spark: SparkSession, data_dir: str, path: str | None
     path = path or scratch_path(spark, "target-encoder")
     cols = ["neighbourhood_cleansed", "bathrooms_text"]
     TargetEncoderModel.fit(cleaned_listings(spark, data_dir), cols).save(path)
-    loaded = TargetEncoderModel.load(spark, path)
-    return loaded.transform(score_listings(spark, data_dir), ["id"])
+    # A new session knows nothing but what was saved.
+    later = spark.newSession()
+    return TargetEncoderModel.load(later, path).transform(score_listings(later, data_dir), ["id"])
 
 
 def score_target_encoding_apply(spark: SparkSession, data_dir: str, column: str = "neighbourhood_cleansed") -> DataFrame:
@@ -338,7 +372,7 @@ FROM score_listings sl LEFT JOIN s ON sl.neighbourhood_cleansed = s.neighbourhoo
 ONE_HOT_VOCABULARY_SQL = """
 WITH as_text AS (SELECT coalesce(room_type, 'nan') AS level FROM cleaned_listings),
 level_rows AS (SELECT level, count(*) AS k FROM as_text GROUP BY level),
-merged AS (SELECT CASE WHEN k < 10 OR level = 'nan' THEN 'Other' ELSE level END AS level, k FROM level_rows)
+merged AS (SELECT CASE WHEN k < 10 THEN 'Other' ELSE level END AS level, k FROM level_rows)
 SELECT 'plain' AS variant, room_type AS level, 'room_type_' || room_type AS output_column, count(*) AS ones
 FROM cleaned_listings WHERE room_type IS NOT NULL GROUP BY room_type
 UNION ALL

@@ -8,18 +8,22 @@ the training side only and applied to validation and scoring rows.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.functions import host_tenure_days, ordinal_map
+from rentwise.functions import host_tenure_days, ordinal_map, price_tier
 from rentwise.functions.dates import NEW_HOST, VETERAN_HOST
-from rentwise.functions.tiers import TIER_CODES
+from rentwise.functions.tiers import TIER_CODES, TIER_LABELS
 from rentwise.operators import cleaning
 from rentwise.operators import models as m
 from rentwise.operators.profiling import all_null_column_names
-from rentwise.operators.stats import numeric_columns, q
+from rentwise.operators.stats import column_quantiles, grouped_quantiles, numeric_columns, q
 from rentwise.plans.common import listings, priced, score_listings
 from rentwise.plans.sqlparts import HOST_DATE, PRICE
+from rentwise.sources.scratch import materialize
 from rentwise.sources.tables import scratch_path
 
 SPLIT_KEY = ["id", "last_scraped"]
@@ -79,30 +83,29 @@ def _with_tenure(df: DataFrame) -> DataFrame:
     return df.withColumn("host_tenure_days", host_tenure_days("host_since").cast("double"))
 
 
-class FocusedPreprocessor:
-    """Median fill of the focused numerics, and mode fill of property type and its training levels."""
+class Preparation:
+    """Fill values learned from training rows: medians of numbers, and the most frequent level of categories."""
 
-    def __init__(self, numeric=FOCUSED_NUMERIC, category=FOCUSED_CATEGORY):
-        self.numeric, self.category = list(numeric), category
+    def __init__(self, medians: dict[str, float | None], modes: dict[str, str | None]):
+        self.medians, self.modes = medians, modes
 
-    def fit(self, train: DataFrame) -> "FocusedPreprocessor":
-        train = _with_tenure(train)
-        self.medians = cleaning.MedianImputer(self.numeric).fit(train)
-        self.modes = cleaning.ModeImputer([self.category]).fit(train)
-        filled = self.modes.transform(train.select(self.category))
-        self.levels = filled.where(q(self.category).isNotNull()).distinct()
-        return self
+    @classmethod
+    def fit(cls, train: DataFrame, numeric: list[str], categories: list[str] | tuple = ()) -> "Preparation":
+        train = _with_tenure(train) if "host_tenure_days" in numeric else train
+        modes = cleaning.ModeImputer(list(categories)).fit(train).modes if categories else {}
+        return cls(cleaning.MedianImputer(numeric).fit(train).medians, modes)
 
-    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        base = _with_tenure(df).select(*[q(k) for k in keep], *self.numeric, self.category)
-        return self.modes.transform(self.medians.transform(base))
+    def __call__(self, df: DataFrame) -> DataFrame:
+        df = _with_tenure(df) if "host_tenure_days" in self.medians else df
+        return cleaning.ModeImputerModel(self.modes).transform(cleaning.MedianImputerModel(self.medians).transform(df))
 
 
 def focused_feature_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focused model's seven features for listings to score, prepared with statistics of priced listings."""
-    prep = FocusedPreprocessor().fit(training_rows(spark, data_dir))
-    out = prep.transform(score_listings(spark, data_dir), ["id"])
-    levels = prep.levels.select(F.col(FOCUSED_CATEGORY).alias("level"))
+    train = training_rows(spark, data_dir)
+    prepare = Preparation.fit(train, FOCUSED_NUMERIC, [FOCUSED_CATEGORY])
+    levels = prepare(train).where(q(FOCUSED_CATEGORY).isNotNull()).select(q(FOCUSED_CATEGORY).alias("level")).distinct()
+    out = prepare(score_listings(spark, data_dir)).select("id", *FOCUSED_NUMERIC, FOCUSED_CATEGORY)
     return out.join(levels, F.col(FOCUSED_CATEGORY) == F.col("level"), "left").select(
         "id", *FOCUSED_NUMERIC, FOCUSED_CATEGORY, F.col("level").isNotNull().alias("known"))
 
@@ -110,39 +113,77 @@ def focused_feature_preprocessing(spark: SparkSession, data_dir: str) -> DataFra
 # ------------------------------------------------------------------ models
 
 class PriceModel:
-    """A fitted price model: preprocessing, ensemble and the scale of its target."""
+    """A fitted price model: preparation, ensemble and the scale of its target."""
 
-    def __init__(self, features, spec, log_target, preprocess, categories=()):
-        self.features, self.spec, self.log_target, self.preprocess = features, spec, log_target, preprocess
+    def __init__(self, features, spec, log_target, preparation: Preparation, categories=()):
+        self.features, self.spec, self.log_target, self.preparation = features, spec, log_target, preparation
         self.categories = list(categories)
+        # (tree, leaf, median price), where leaves stand for medians. The smallest leaf bounds their number.
+        self.leaves: list[tuple[int, int, float]] = []
 
     def fit(self, train: DataFrame) -> "PriceModel":
-        prepared = self.preprocess(train)
+        prepared = self.preparation(train)
         label = F.log1p(F.col("price")) if self.log_target else F.col("price")
         self.model = m.fit_regressor(prepared, self.features, label, self.spec, self.categories)
+        if self.spec.median_leaves:
+            self.leaves = [tuple(r) for r in m.leaf_medians(self.model, prepared, self.features, label, self.categories).collect()]
         return self
 
-    def predict(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        out = m.predict(self.model, self.preprocess(df), self.features, keep, self.categories)
+    def predict(self, df: DataFrame, keep: list[str], name: str = "predicted_price") -> DataFrame:
+        prepared = self.preparation(df)
+        if self.leaves:
+            out = m.predict_medians(self.model, self.leaves, prepared, self.features, keep, self.categories)
+        else:
+            out = m.predict(self.model, prepared, self.features, keep, self.categories)
         pred = F.expm1("prediction") if self.log_target else F.col("prediction")
-        return out.select(*[q(k) for k in keep], pred.alias("predicted_price"))
+        return out.select(*[q(k) for k in keep], pred.alias(name))
+
+    def importances(self) -> list[tuple[str, float]]:
+        return m.importances(self.model, self.features, self.categories)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the ensemble and everything that prepares its input, so that no training row is needed again."""
+        self.model.write().overwrite().save(f"{path}/ensemble")
+        spark.createDataFrame(self.leaves, "tree int, leaf int, value double").write.mode("overwrite").parquet(f"{path}/leaves")
+        state = {"features": self.features, "categories": self.categories, "log_target": self.log_target,
+                 "medians": self.preparation.medians, "modes": self.preparation.modes}
+        spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{path}/preparation")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
+        state = json.loads(spark.read.parquet(f"{path}/preparation").first()["state"])
+        model = cls(state["features"], None, state["log_target"], Preparation(state["medians"], state["modes"]), state["categories"])
+        model.model = PipelineModel.load(f"{path}/ensemble")
+        model.leaves = [tuple(r) for r in spark.read.parquet(f"{path}/leaves").collect()]
+        return model
+
+
+def _median_preprocess(train: DataFrame, features: list[str]) -> Preparation:
+    return Preparation.fit(train, features)
+
 
+def fit_baseline(train: DataFrame, score: DataFrame, spec: m.ForestSpec = m.BASELINE_FOREST) -> PriceModel:
+    """Forest on raw price from ten listing features."""
+    features = aligned_features(train, score, BASELINE_FEATURES)
+    return PriceModel(features, spec, False, Preparation.fit(train, features)).fit(train)
 
-def _median_preprocess(train: DataFrame, features: list[str]):
-    imputer = cleaning.MedianImputer(features).fit(train)
 
-    def prep(df: DataFrame) -> DataFrame:
-        return imputer.transform(df)
+def fit_all_numeric(train: DataFrame, score: DataFrame, spec: m.ForestSpec = m.RANDOMIZED_TREES) -> PriceModel:
+    """Randomised trees on log price from every numeric feature that both tables have."""
+    train = train.drop(*DROPPED_COLUMNS)
+    features = all_numeric_features(train, score)
+    return PriceModel(features, spec, True, Preparation.fit(train, features)).fit(train)
 
-    return prep
+
+def fit_focused(train: DataFrame, score: DataFrame | None = None, spec: m.ForestSpec = m.FOCUSED_FOREST) -> PriceModel:
+    """Forest on log price from six numbers and the property type."""
+    preparation = Preparation.fit(train, FOCUSED_NUMERIC, [FOCUSED_CATEGORY])
+    return PriceModel(FOCUSED_NUMERIC, spec, True, preparation, [FOCUSED_CATEGORY]).fit(train)
 
 
 def baseline_model(spark: SparkSession, data_dir: str, spec: m.ForestSpec = m.BASELINE_FOREST):
-    rows = training_rows(spark, data_dir)
-    features = aligned_features(rows, score_listings(spark, data_dir), BASELINE_FEATURES)
-    train, valid = m.train_valid_split(rows, SPLIT_KEY)
-    model = PriceModel(features, spec, False, _median_preprocess(train, features)).fit(train)
-    return model, train, valid
+    train, valid = m.train_valid_split(training_rows(spark, data_dir), SPLIT_KEY)
+    return fit_baseline(train, score_listings(spark, data_dir), spec), train, valid
 
 
 def _holdout(model: PriceModel, valid: DataFrame) -> DataFrame:
@@ -156,6 +197,10 @@ def holdout_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout(model, valid)
 
 
+def _importance_table(spark: SparkSession, found: list[tuple[str, float]]) -> DataFrame:
+    return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(found)], "feature string, importance double, rank int")
+
+
 def _score_job(spark: SparkSession, data_dir: str, model: PriceModel, valid: DataFrame, name: str,
                out_dir: str | None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, name)
@@ -185,27 +230,69 @@ def all_numeric_price_model_job(spark: SparkSession, data_dir: str, out_dir: str
     Text, link and identifier columns are dropped from both tables; features
     with no value on the training side are left out; nulls get training medians.
     """
-    rows = training_rows(spark, data_dir)
-    train, valid = m.train_valid_split(rows, SPLIT_KEY)
-    train, valid = train.drop(*DROPPED_COLUMNS), valid.drop(*DROPPED_COLUMNS)
-    features = all_numeric_features(train, score_listings(spark, data_dir))
-    model = PriceModel(features, m.RANDOMIZED_TREES, True, _median_preprocess(train, features)).fit(train)
+    train, valid = m.train_valid_split(training_rows(spark, data_dir), SPLIT_KEY)
+    model = fit_all_numeric(train, score_listings(spark, data_dir))
     return _score_job(spark, data_dir, model, valid, "all-numeric-price-model", out_dir)
 
 
 def focused_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             spec: m.ForestSpec = m.FOCUSED_FOREST) -> DataFrame:
     """Forest on log price from six numerics and one-hot property type; every listing to score priced."""
-    rows = training_rows(spark, data_dir)
-    train, valid = m.train_valid_split(rows, SPLIT_KEY)
-    prep = FocusedPreprocessor().fit(train)
+    train, valid = m.train_valid_split(training_rows(spark, data_dir), SPLIT_KEY)
+    return _score_job(spark, data_dir, fit_focused(train, spec=spec), valid, "focused-price-model", out_dir)
+
+
+def saved_price_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          spec: m.ForestSpec = m.FOCUSED_FOREST) -> DataFrame:
+    """Fit the focused model once, save it, and price every listing to score with it and with its saved copy.
+
+    Writes ``model`` (for ``PriceModel.load``), ``holdout_metrics``,
+    ``importance`` and ``scored`` under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "saved-price-model")
+    train, valid = m.train_valid_split(training_rows(spark, data_dir), SPLIT_KEY)
+    model = fit_focused(train, spec=spec)
+    model.save(spark, f"{out_dir}/model")
+    _holdout(model, valid).write.mode("overwrite").parquet(f"{out_dir}/holdout_metrics")
+    _importance_table(spark, model.importances()).write.mode("overwrite").parquet(f"{out_dir}/importance")
+
+    score = score_listings(spark, data_dir)
+    first = model.predict(score, score.columns)
+    both = PriceModel.load(spark, f"{out_dir}/model").predict(first, ["id", "predicted_price"], "reloaded_price")
+    both.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    return spark.read.parquet(f"{out_dir}/scored")
+
 
-    def preprocess(df: DataFrame) -> DataFrame:
-        keep = [c for c in ["id", "price", "actual"] if c in df.columns]
-        return prep.transform(df, keep)
+def price_model_selection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              specs: dict[str, m.ForestSpec] | None = None) -> DataFrame:
+    """Errors of the three price models and of the constant median price on the same held-out listings.
 
-    model = PriceModel(FOCUSED_NUMERIC, spec, True, preprocess, [FOCUSED_CATEGORY]).fit(train)
-    return _score_job(spark, data_dir, model, valid, "focused-price-model", out_dir)
+    All rows of an id are on the same side of the split. ``chosen`` marks the model
+    with the smallest mean error, whose prices of the listings to score are
+    written as ``scored`` under ``out_dir``. ``specs`` replaces the ensemble
+    settings of models by name.
+    """
+    out_dir = out_dir or scratch_path(spark, "price-model-selection")
+    train, valid = m.train_valid_split(training_rows(spark, data_dir), ["id"])
+    score = score_listings(spark, data_dir)
+    fits = {"all_numeric": fit_all_numeric, "baseline": fit_baseline, "focused": fit_focused}
+    models = {name: fit(train, score, **({"spec": specs[name]} if specs and name in specs else {})) for name, fit in fits.items()}
+    median = column_quantiles(train, ["price"], [0.5])["price"][0]
+
+    def priced_by(name: str, df: DataFrame, keep: list[str]) -> DataFrame:
+        if name == "constant":
+            return df.select(*[q(k) for k in keep], F.lit(median).cast("double").alias("predicted_price"))
+        return models[name].predict(df, keep)
+
+    rows = []
+    for name in sorted([*models, "constant"]):
+        held_out = materialize(priced_by(name, valid.withColumnRenamed("price", "actual"), ["actual"]), "held-out-prices")
+        r = m.regression_metrics(held_out, "actual", "predicted_price").first()
+        rows.append((name, r["n"], r["mae"], m.median_error(held_out, "actual", "predicted_price"), r["rmse"], r["r2"]))
+    chosen = min(rows, key=lambda r: (r[2] is None, r[2], r[0]))[0]
+    priced_by(chosen, score, ["id"]).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in rows],
+                                 "model string, n bigint, mae double, median_error double, rmse double, r2 double, chosen boolean")
 
 
 # ------------------------------------------------------------ feature validation
@@ -218,41 +305,59 @@ HOST_TYPE_CODES = {VETERAN_HOST: 1, NEW_HOST: 0}
 
 
 def neighbourhood_tiers(train: DataFrame, column: str = "neighbourhood_cleansed") -> DataFrame:
-    """Tier of each neighbourhood: its median training price against the quartiles of those medians.
+    """Median price and tier of each neighbourhood: the median against the quartiles of all neighbourhoods' medians.
 
-    Fitted on training rows only, so the tier carries no information about a
-    validation row's own price.
+    For a model, ``train`` holds its training rows only, so that the tier carries no
+    information about a validation row's own price.
     """
-    from rentwise.functions import price_tier
-    from rentwise.operators.stats import column_quantiles
-
-    from rentwise.operators.stats import grouped_quantiles
-
     named = train.where(q(column).isNotNull()).select(q(column).alias(column), "price")
     medians = grouped_quantiles(named, [column], "price", [0.5]).select(
         column, F.col("qs")[0].alias("median_price"))
     q1, q2, q3 = column_quantiles(medians, ["median_price"], [0.25, 0.5, 0.75])["median_price"]
-    return medians.select(column, price_tier("median_price", q1, q2, q3).alias("neighbourhood_tier"))
+    return medians.select(column, "median_price", price_tier("median_price", q1, q2, q3).alias("neighbourhood_tier"))
+
+
+def neighbourhood_tier_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every listing to score with its neighbourhood's median nightly price and tier.
+
+    A listing without a neighbourhood, or in one without a price, is in the lowest
+    tier. Writes ``neighbourhoods`` and ``labelled`` under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "neighbourhood-tiers")
+    tiers = materialize(neighbourhood_tiers(training_rows(spark, data_dir)), "neighbourhoods", f"{out_dir}/neighbourhoods")
+    labelled = score_listings(spark, data_dir).select("id", "neighbourhood_cleansed").join(tiers, "neighbourhood_cleansed", "left").select(
+        "id", "neighbourhood_cleansed", "median_price", F.coalesce("neighbourhood_tier", F.lit(TIER_LABELS[-1])).alias("tier"))
+    return materialize(labelled, "labelled", f"{out_dir}/labelled")
+
+
+NEIGHBOURHOOD_TIER_SCORING_SQL = f"""
+WITH medians AS (SELECT neighbourhood_cleansed, quantile_cont({PRICE}, 0.5) AS median_price FROM listings
+                 WHERE neighbourhood_cleansed IS NOT NULL GROUP BY neighbourhood_cleansed),
+q AS (SELECT quantile_cont(median_price, 0.25) AS q1, quantile_cont(median_price, 0.5) AS q2, quantile_cont(median_price, 0.75) AS q3 FROM medians)
+SELECT s.id, s.neighbourhood_cleansed, m.median_price,
+       CASE WHEN m.median_price >= q3 THEN '顶级' WHEN m.median_price >= q2 THEN '高级' WHEN m.median_price >= q1 THEN '大众' ELSE '廉价' END AS tier
+FROM score_listings s LEFT JOIN medians m ON m.neighbourhood_cleansed = s.neighbourhood_cleansed CROSS JOIN q
+"""
 
 
 def validation_frame(spark: SparkSession, data_dir: str, tier_by: str = "neighbourhood"):
     """Complete rows of the enriched listings with the twelve model features, split by seeded hash.
 
     ``tier_by='neighbourhood'`` tiers each row by its neighbourhood's median
-    training price; ``tier_by='row'`` tiers each row by its own price against
+    training price, one without training rows as the lowest; ``tier_by='row'`` tiers each row by its own price against
     the global quartiles, as the enriched listings table does (that tier is a
     binning of the target).
     """
     from rentwise.plans.analysis import enrich
 
     raw = listings(spark, data_dir)
-    enriched = enrich(raw) if tier_by == "row" else enrich(raw).drop("neighbourhood_tier")
+    enriched = enrich(raw, tiers=tier_by == "row")
     if tier_by == "neighbourhood":
         side = m.split_side(SPLIT_KEY)
         train_rows = enriched.where(F.col("price").isNotNull() & (side == "train"))
         tiers = neighbourhood_tiers(train_rows)
         # One row per neighbourhood: bounded by the number of neighbourhoods.
-        enriched = enriched.join(F.broadcast(tiers), "neighbourhood_cleansed", "left")
+        enriched = enriched.join(F.broadcast(tiers), "neighbourhood_cleansed", "left").na.fill({"neighbourhood_tier": TIER_LABELS[-1]})
     features = enriched.select(
         *SPLIT_KEY, "price", *BASE_FEATURES,
         ordinal_map("neighbourhood_tier", TIER_CODES).alias("neighbourhood_tier_encoded"),
@@ -262,6 +367,21 @@ def validation_frame(spark: SparkSession, data_dir: str, tier_by: str = "neighbo
     return m.train_valid_split(complete, SPLIT_KEY)
 
 
+def feature_gain_comparison_job(spark: SparkSession, data_dir: str, spec: m.ForestSpec = m.FEATURE_BOOSTING) -> DataFrame:
+    """Holdout errors of the boosting model with the six base features and with the six derived ones added.
+
+    Both are fitted and measured on the same rows, which have a price and all
+    twelve features.
+    """
+    train, valid = (materialize(side, "complete-rows") for side in validation_frame(spark, data_dir))
+    rows = []
+    for name, features in (("base", BASE_FEATURES), ("enriched", VALIDATION_FEATURES)):
+        model = m.fit_regressor(train, features, F.log1p("price"), spec)
+        r = m.log_scale_metrics(_log_holdout(model, valid, features)).first()
+        rows.append((name, len(features), r["n"], r["rmse"], r["mae"], r["r2"]))
+    return spark.createDataFrame(rows, "feature_set string, features int, n bigint, rmse double, mae double, r2 double")
+
+
 def feature_validation_model(spark: SparkSession, data_dir: str, tier_by: str = "neighbourhood",
                              spec: m.ForestSpec = m.FEATURE_BOOSTING):
     train, valid = validation_frame(spark, data_dir, tier_by)
@@ -269,8 +389,8 @@ def feature_validation_model(spark: SparkSession, data_dir: str, tier_by: str =
     return model, train, valid
 
 
-def _log_holdout(model, valid: DataFrame) -> DataFrame:
-    scored = m.predict(model, valid.withColumn("actual", F.log1p("price")), VALIDATION_FEATURES, ["actual"])
+def _log_holdout(model, valid: DataFrame, features: list[str] = VALIDATION_FEATURES) -> DataFrame:
+    scored = m.predict(model, valid.withColumn("actual", F.log1p("price")), features, ["actual"])
     return scored.select("actual", F.col("prediction").alias("predicted"))
 
 
@@ -288,10 +408,7 @@ def feature_validation_model_job(spark: SparkSession, data_dir: str, out_dir: st
     holdout.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
     m.log_scale_metrics(preds).write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    imp = m.importances(model, VALIDATION_FEATURES)
-    out = spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(imp)],
-                                "feature string, importance double, rank int")
-    out.write.mode("overwrite").parquet(f"{out_dir}/importance")
+    _importance_table(spark, m.importances(model, VALIDATION_FEATURES)).write.mode("overwrite").parquet(f"{out_dir}/importance")
     return spark.read.parquet(f"{out_dir}/importance").orderBy("rank")
 
 

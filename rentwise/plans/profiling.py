@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rentwise.functions import parse_price
 from rentwise.operators import profiling
 from rentwise.operators.stats import numeric_columns, string_columns
-from rentwise.plans.common import cleaned_listings, listings
-from rentwise.plans.sqlparts import NUMERIC_TYPES, PRICE, TEXT_TYPES, columns_of, numeric_values, skew, values_of
+from rentwise.plans.common import cleaned_listings, listings, with_host_age
+from rentwise.plans.sqlparts import HOST_TYPE, NUMERIC_TYPES, PRICE, TEXT_TYPES, columns_of, numeric_values, skew, values_of
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,15 @@ def room_type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_counts(listings(spark, data_dir), "room_type")
 
 
+def host_type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of listings by veteran and new hosts; a host counts once per row."""
+    return profiling.value_counts(with_host_age(listings(spark, data_dir)), "host_type")
+
+
+HOST_TYPE_VALUE_COUNTS_SQL = f"""
+SELECT {HOST_TYPE} AS host_type, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM listings GROUP BY 1
+"""
+
 ROOM_TYPE_VALUE_COUNTS_SQL = """
 SELECT room_type, CAST(count(*) AS BIGINT) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM listings WHERE room_type IS NOT NULL GROUP BY room_type

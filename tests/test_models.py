@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -99,3 +100,57 @@ def test_quantiles_do_not_depend_on_the_method(spark):
     assert plain == column_quantiles(df, ["v"], [0.25, 0.5, 0.9], buffer_limit=1)
     kept = sorted(v for v in values if v is not None and v == v)
     assert plain["v"][1] == (kept[19] + kept[20]) / 2
+
+
+def test_median_leaves_withstand_extreme_prices(spark, sf001):
+    """The baseline forest is closer to most held-out prices than the median price is."""
+    train, valid = m.train_valid_split(modeling.training_rows(spark, sf001), modeling.SPLIT_KEY)
+    small = replace(m.BASELINE_FOREST, num_trees=20, max_depth=8)
+    model = modeling.fit_baseline(train, score_listings(spark, sf001), small)
+    held_out = model.predict(valid.withColumnRenamed("price", "actual"), ["actual"])
+    middle = train.agg(F.median("price")).first()[0]
+    constant = held_out.withColumn("predicted_price", F.lit(middle))
+    assert m.median_error(held_out, predicted="predicted_price") < m.median_error(constant, predicted="predicted_price")
+
+
+def test_saved_model_gives_equal_prices(spark, sf001, tmp_path):
+    out = modeling.saved_price_model_job(spark, sf001, str(tmp_path), spec=SMALL)
+    rows = out.collect()
+    assert len(rows) == score_listings(spark, sf001).count() == len({r.id for r in rows})
+    assert all(r.predicted_price == r.reloaded_price >= 0 and math.isfinite(r.predicted_price) for r in rows)
+    imp = {r.feature: r.importance for r in spark.read.parquet(f"{tmp_path}/importance").collect()}
+    assert set(imp) == {*modeling.FOCUSED_NUMERIC, "property_type"} and sum(imp.values()) == pytest.approx(1.0)
+    # In another session and row by row, and for leaves that stand for medians.
+    later = spark.newSession()
+    score = score_listings(later, sf001).withColumn("property_type", F.lit("never seen")).limit(5)
+    loaded = modeling.PriceModel.load(later, f"{tmp_path}/model")
+    assert all(r.predicted_price > 0 for r in loaded.predict(score, ["id"]).collect())
+    rows = modeling.training_rows(spark, sf001)
+    forest = modeling.fit_baseline(rows, score_listings(spark, sf001), replace(SMALL, median_leaves=True))
+    forest.save(spark, f"{tmp_path}/medians")
+    prices = lambda model: {(r.id, r.predicted_price) for r in model.predict(score_listings(spark, sf001), ["id"]).collect()}
+    assert prices(forest) == prices(modeling.PriceModel.load(spark, f"{tmp_path}/medians"))
+
+
+def test_selection_and_gain_use_the_same_held_out_rows(spark, sf001, tmp_path):
+    specs = dict.fromkeys(("baseline", "all_numeric", "focused"), SMALL)
+    rows = modeling.price_model_selection_job(spark, sf001, str(tmp_path), specs=specs).collect()
+    assert [r.model for r in rows] == ["all_numeric", "baseline", "constant", "focused"]
+    assert len({r.n for r in rows}) == 1 and [r.model for r in rows if r.chosen] == [min(rows, key=lambda r: (r.mae, r.model)).model]
+    assert all(r.rmse >= r.mae >= 0 for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/scored").count() == score_listings(spark, sf001).count()
+    gain = modeling.feature_gain_comparison_job(spark, sf001, spec=m.ForestSpec("boosting", 5, 4, bootstrap=False, step_size=0.3)).collect()
+    assert [(r.feature_set, r.features) for r in gain] == [("base", 6), ("enriched", 12)]
+    assert gain[0].n == gain[1].n and all(r.rmse >= r.mae >= 0 for r in gain)
+
+
+def test_price_jobs_write_metrics_and_price_every_row(spark, sf001, tmp_path):
+    """The randomised trees and the boosting model, at small sizes."""
+    train, valid = m.train_valid_split(modeling.training_rows(spark, sf001), modeling.SPLIT_KEY)
+    trees = modeling.fit_all_numeric(train, score_listings(spark, sf001), replace(m.RANDOMIZED_TREES, num_trees=5, max_depth=6))
+    scored = modeling._score_job(spark, sf001, trees, valid, "trees", str(tmp_path))
+    assert scored.count() == score_listings(spark, sf001).count() and scored.where("predicted_price < 0 or isnan(predicted_price)").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/holdout_metrics").first()["n"] == valid.count()
+    model, _, held_out = modeling.feature_validation_model(spark, sf001, spec=m.ForestSpec("boosting", 5, 4, bootstrap=False, step_size=0.3))
+    predicted = modeling._log_holdout(model, held_out)
+    assert predicted.count() == held_out.count() and predicted.where("predicted is null or isnan(predicted)").isEmpty()

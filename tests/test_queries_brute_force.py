@@ -254,7 +254,7 @@ def test_one_hot_vocabulary(spark, data):
                 for x in rooms.dropna().unique()}
     as_text = rooms.map(lambda x: "nan" if x is None else x)
     counts = as_text.value_counts()
-    merged = as_text.map(lambda x: "Other" if counts[x] < 10 or x == "nan" else x)
+    merged = as_text.map(lambda x: "Other" if counts[x] < 10 else x)
     for x in merged.unique():
         expected[("rare_merged", x)] = dict(output_column="room_type_" + x, ones=int((merged == x).sum()))
     assert_matches(encoding.one_hot_vocabulary(spark, d), expected, ["variant", "level"], ["output_column", "ones"])
