@@ -16,7 +16,8 @@ Jaccard similarity is at least the threshold, and linked documents form groups.
    passage, say) are bucketed anew by their rarest shingles, of which linked texts
    share at least one. There, classes of different groups are compared in the same
    way, and where many share a common passage, with the smallest of them only. Two
-   classes of a group already linked are never compared.
+   classes of a group already linked are never compared, nor are two whose bit maps of
+   shingles show that they can't share enough.
 
 Nulls and odd rows: texts that are null or have no words are linked with nothing.
 Rows that share an id count as one document. Rows without an id are linked with
@@ -41,6 +42,8 @@ BANDS, BAND_ROWS = 32, 4
 SKETCH_BITS = 256
 #: Pairs whose sketches estimate a similarity below this are dropped; it is five deviations under the threshold.
 SKETCH_FLOOR = 0.45
+#: Bits in the map of a set's shingles. A bit that only one of two maps has is a shingle that only one of the sets has.
+MAP_BITS = 2048
 #: A shingle in more of the compared sets than this is common.
 RARE_SETS = 8
 #: Ids up to this number (8 bytes each) are broadcast to pick out texts; more are joined.
@@ -116,15 +119,18 @@ def _full_sets(batches):
     for block in text_blocks(batches):
         sets = shingle_sets(split_texts(block.column("text")))
         ends = np.cumsum([0, *map(len, sets)])
-        values = pa.array(np.concatenate(sets).view(np.int64))
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["doc_id", "shingles"])
+        values = np.concatenate(sets)
+        bits = np.zeros((len(sets), MAP_BITS), np.uint8)
+        bits[np.repeat(np.arange(len(sets)), np.diff(ends)), (values % np.uint64(MAP_BITS)).astype(np.int64)] = 1
+        maps = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(bits, axis=1).view(np.int64).ravel()), MAP_BITS // 64).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))), maps], ["doc_id", "shingles", "map"])
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``doc_id`` and the full shingle set of the documents with the given distinct ids."""
     ids = materialize(ids, "near-ids")
     chosen = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = docs.join(chosen, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>")
+    sets = docs.join(chosen, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles array<long>, map array<long>")
     return materialize(sets, "shingle-sets")
 
 
@@ -145,6 +151,13 @@ def _alike(a: str, b: str):
     return differing <= most_differing_bits(SKETCH_FLOOR)
 
 
+def _most_shared(size: str, own: str, other: str):
+    """The most shingles that a set can share with another, by their bit maps."""
+    # As a loop over the map: written out, the join's compiled code would get too long to be optimised.
+    only_own = F.zip_with(own, other, lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
+    return F.col(size) - F.aggregate(only_own, F.lit(0), lambda total, n: total + n)
+
+
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -197,18 +210,21 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     members = _labelled(members.where("doc_id <> hub.doc_id").select("bucket", "doc_id"), links)
     members = materialize(members, "near-members")
     crowd = members.join(_mixed(members), "bucket").select("doc_id").distinct()
-    rare = _rarest_shingles(_sets_of(docs, crowd))
+    sets = _sets_of(docs, crowd)
+    rare = _rarest_shingles(sets)
     rare = rare.join(rare.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "bucket")
     members = materialize(_labelled(rare, links), "near-members")
-    members = members.join(_mixed(members), "bucket").join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    members = members.join(_mixed(members), "bucket").join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id").join(sets.select("doc_id", "map"), "doc_id")
     members = materialize(members, "near-members")
-    hubs = members.where("hub").select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "sketch", "shared")))
+    hubs = members.where("hub").select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "sketch", "map", "shared")))
     outer = members.where("component <> main")
     pairs = (members.join(hubs.join(outer.select("bucket", F.col("doc_id").alias("doc_id_2")), ["bucket", "doc_id_2"], "left_semi"), "bucket")
              .unionByName(outer.join(hubs, "bucket").where("component_2 = main")).where("component <> component_2"))
-    most = F.least("shared", "shared_2")
-    pairs = pairs.where(100 * most >= THRESHOLD_PERCENT * (F.col("n_shingles") + F.col("n_shingles_2") - most))
-    pairs = pairs.where(_alike("sketch", "sketch_2")).select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
+    enough = lambda most: (100 + THRESHOLD_PERCENT) * most >= THRESHOLD_PERCENT * (F.col("n_shingles") + F.col("n_shingles_2"))
+    # The cheapest test comes first; few pairs reach the last one.
+    pairs = pairs.where(enough(F.least("shared", "shared_2"))).where(_alike("sketch", "sketch_2"))
+    pairs = pairs.where(enough(_most_shared("n_shingles", "map", "map_2"))).where(enough(_most_shared("n_shingles_2", "map_2", "map")))
+    pairs = pairs.select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b"))
     return links.unionByName(_confirmed(pairs, docs))
 
 
