@@ -3,12 +3,13 @@
 1. Texts are compared as lower-case words without punctuation. Every benchmark
    item is cut into four-word seeds. Documents are scanned for
    them through a bit map of fixed size; what passes is joined to the real seeds.
-2. Every place where a document holds a seed of an item is looked at, however common
-   the seed is: an edited copy may have kept only common ones. Places with too few of
-   the item's words to reach the lowest score are passed over.
-3. At the others, the document's words around the hit are aligned with the
-   item's (Smith-Waterman over words). The score is the alignment's, divided by
-   the item's length: 1 for a verbatim copy, lower for each word changed.
+2. Words count less the more items share the seeds around them, so that a phrase which
+   many questions begin with is no sign of a copy. Seeds whose words couldn't make up the
+   lowest score together are left out; the rarer ones of an item are looked for, in however
+   many documents they are.
+3. Where a document holds one, its words around the hit are aligned with the
+   item's (Smith-Waterman over words), unless too few of the item's words stand there. The
+   score is the alignment's, divided by that of a verbatim copy: 1 for one, lower for each word changed.
 
 Nulls and odd rows: null or empty texts and items match nothing, and so do items
 shorter than a seed. Rows without an id are left out of the report. Repeated
@@ -33,13 +34,13 @@ MAP_BITS = 1 << 22      # of the seed map that every task gets (half a megabyte)
 BROADCAST_DOCS = 500_000
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
-    """The best local alignment's score, and the index of the text word where it ends."""
+def align(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
+    """The best local alignment's score, in weights of item words, and the index of the text word where it ends."""
     best, end = 0.0, 0
-    row, steps = np.zeros(len(text) + 1), GAP * np.arange(len(text) + 1)
-    for word in item:
-        new = np.zeros(len(text) + 1)
-        new[1:] = np.maximum(row[:-1] + np.where(text == word, 1.0, -MISMATCH), row[1:] - GAP)
+    row, places = np.zeros(len(text) + 1), np.arange(len(text) + 1)
+    for word, weight in zip(item, weights, strict=True):
+        new, steps = np.zeros(len(text) + 1), GAP * weight * places
+        new[1:] = np.maximum(row[:-1] + weight * np.where(text == word, 1.0, -MISMATCH), row[1:] - GAP * weight)
         row = np.maximum(np.maximum.accumulate(np.maximum(new, 0) + steps) - steps, 0)
         at = int(row.argmax())
         if row[at] > best:
@@ -64,6 +65,26 @@ def _item_words(batches):
         yield pa.RecordBatch.from_arrays([block.column("item_id"), lists], ["item_id", "words"])
 
 
+def word_weights(n_words: int, sharing: list[int]) -> np.ndarray:
+    """The weight of each word of an item, from the number of items that hold each of its seeds."""
+    most = np.ones(n_words)
+    for at, n in enumerate(sharing[:max(0, n_words - SEED_WORDS + 1)]):
+        most[at:at + SEED_WORDS] = np.maximum(most[at:at + SEED_WORDS], n)
+    return 1 / (1 + np.log2(most))
+
+
+def _weighted(batches, min_score: float):
+    for batch in batches:
+        weights, limits = [], []
+        for words, sharing in zip(batch.column("words").to_pylist(), batch.column("sharing").to_pylist(), strict=True):
+            own = word_weights(len(words), sharing)
+            # Words with the lowest weights, up to where they could make the lowest score on their own.
+            common = [n for n in set(sharing) if own[own <= 1 / (1 + np.log2(n)) + 1e-12].sum() < min_score * own.sum()]
+            limits.append(min(common, default=max(sharing) + 1))
+            weights.append(own)
+        yield pa.RecordBatch.from_arrays([batch.column("item_id"), batch.column("words"), pa.array(weights, pa.list_(pa.float64())), pa.array(limits, pa.int64())], ["item_id", "words", "weights", "too_common"])
+
+
 def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """``doc_id``, ``seed`` and word position of every seed in the documents."""
     slots = seeds.select(F.pmod(F.col("seed"), F.lit(MAP_BITS)).alias("slot")).distinct().toPandas()["slot"].to_numpy()
@@ -92,13 +113,13 @@ def _aligned(batches, min_score: float):
         for k, (doc, places) in enumerate(zip(block.column("doc_id").to_pylist(), block.column("places").to_pylist(), strict=True)):
             own = words[texts.first[k]:texts.first[k + 1]]
             for place in places:
-                item = np.array(place["words"])
+                item, weights = np.array(place["words"]), np.array(place["weights"])
                 start = max(0, place["low"] - len(item) // 2)
                 around = own[start:place["high"] + len(item) + len(item) // 2]
-                # An alignment scores at most one for each item word that stands here.
-                if np.isin(item, around).sum() >= min_score * len(item):
-                    score, end = align(item, around)
-                    rows.append((doc, place["item_id"], score / len(item), start + end))
+                # An alignment scores at most the weight of each item word that stands here.
+                if weights[np.isin(item, around)].sum() >= min_score * weights.sum():
+                    score, end = align(item, around, weights)
+                    rows.append((doc, place["item_id"], score / weights.sum(), start + end))
         columns = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()), strict=True)], ["doc_id", "item_id", "score", "last_word"])
 
@@ -108,6 +129,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, min_score: float = MIN_
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).distinct()
     seeds = materialize(items.mapInArrow(_item_seeds, "item_id long, seed long, at_item long, n_words long"), "benchmark-seeds")
+    counts = seeds.groupBy("seed").agg(F.count_distinct("item_id").alias("n"))
+    seeds = materialize(seeds.join(counts, "seed"), "counted-seeds")
+    sharing = seeds.groupBy("item_id", "at_item").agg(F.max("n").alias("n")).groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("at_item", "n")))["n"].alias("sharing"))
+    words = items.mapInArrow(_item_words, "item_id long, words array<long>").join(sharing, "item_id")
+    words = materialize(words.mapInArrow(lambda batches: _weighted(batches, min_score), "item_id long, words array<long>, weights array<double>, too_common long"), "weighted-items")
+    seeds = seeds.join(words.groupBy("item_id").agg(F.max("too_common").alias("too_common")), "item_id").where("n < too_common").drop("n", "too_common")
+    seeds = materialize(seeds, "telling-seeds")
     hits = _seed_hits(docs, seeds)
 
     # Hits of one copy begin the item at about the same word.
@@ -115,8 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, min_score: float = MIN_
     places = (hits.join(seeds, "seed").withColumn("begin", begin)
               .groupBy("doc_id", "item_id", F.floor(F.col("begin") / F.greatest("n_words", F.lit(16))).alias("place"))
               .agg(F.min("begin").alias("low"), F.max("begin").alias("high")))
-    places = places.join(items.mapInArrow(_item_words, "item_id long, words array<long>"), "item_id")
-    places = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "low", "high", "words")).alias("places")), "leak-places")
+    places = places.join(words.drop("too_common"), "item_id")
+    places = materialize(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "low", "high", "words", "weights")).alias("places")), "leak-places")
     few = places.count() <= BROADCAST_DOCS
     found = docs.join(F.broadcast(places) if few else places, "doc_id").select("doc_id", "text", "places")
     found = found.mapInArrow(lambda batches: _aligned(batches, min_score), "doc_id long, item_id long, score double, last_word long").where(F.col("score") >= min_score)
