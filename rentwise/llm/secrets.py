@@ -22,13 +22,13 @@ import string
 from collections import Counter
 from functools import lru_cache
 
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rentwise.llm.words import text_blocks
+from rentwise.llm.words import text_blocks, with_text_column
 from rentwise.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -45,8 +45,14 @@ _CONTEXT_WORDS = ("key", "auth", "bearer", "credential", "private", "pwd", "pass
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)"      # as it is, or escaped in a quoted string
 _GAP = r"(?:\s|\\[rn])*"
 _KEY_BLOCK = rf"-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY[A-Z\x20]*-----{_GAP}(?:[a-z-]+:\x20[^\r\n\\]*(?:[\r\n]|\\[rn]){_GAP})*"
-_CONTEXT = rf"""(?:{"|".join(_CONTEXT_WORDS)})[a-z_-]{{0,16}}(?:\\[rn]|[^a-z0-9]){{1,6}}\s*(?:is\x20|bearer\x20|basic\x20)?["'`]?"""
-_CANDIDATE = re.compile(rf"(?:{_KEY_BLOCK}|{_CONTEXT})([a-z0-9+/_.~=-]{{16,}})", re.IGNORECASE | re.ASCII)
+# A sensitive word is a whole part of its name: that of apiKey or auth_token, not the beginning of keywords or authors.
+_NAMES = ("key", "auth", "authorization", "authentication", "bearer", "credential", "private", "pwd", "passphrase", "signature", "session", "secret", "token", "password", "passwd", "apikey")
+_SENSITIVE = rf"""(?:(?<![A-Za-z])(?i:{"|".join(_NAMES)})|(?<=[a-z])(?:{"|".join(map(str.capitalize, _NAMES))}))s?(?:[_-][A-Za-z0-9]{{1,12}}|(?<=[a-z])[A-Z][a-z]{{1,12}}){{0,3}}"""
+_CONTEXT = rf"""{_SENSITIVE}(?:\\[rn]|[^A-Za-z0-9]){{1,6}}\s*(?i:is\x20|bearer\x20|basic\x20)?["'`]?"""
+_CANDIDATE = re.compile(rf"(?:(?i:{_KEY_BLOCK})|{_CONTEXT})([A-Za-z0-9+/_.~=-]{{16,}})", re.ASCII)
+# What else follows such words: identifiers of articles and records, file paths, and names of several words.
+_PART = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]{1,4})"
+_HARMLESS = re.compile(rf"10\.[0-9]{{4,9}}/.*|(?i:[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}})|[/~.]*{_PART}(?:[-_./]+{_PART})+[-_./]*")
 _NEXT_LINE = re.compile(rf"""[\x20\t]*{_BREAK}[\x20\t]*([A-Za-z0-9+/=]+)(?=[\x20\t]*(?:{_BREAK}|["'`]|\Z))""")
 _PUBLIC_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PUBLIC KEY[A-Z ]*-----\s*\Z")
 WRAPPED = 60            # characters of a line that a shorter last one can follow
@@ -123,7 +129,7 @@ def secret_spans(text: str | None) -> list[tuple[int, int, int]]:
         known = list(spans)
         for match in _CANDIDATE.finditer(text):
             start, end = match.span(1)
-            if _PUBLIC_BLOCK.search(text, max(0, start - 80), start):
+            if _PUBLIC_BLOCK.search(text, max(0, start - 80), start) or _HARMLESS.fullmatch(text, start, end):
                 continue
             end = _last_line_end(text, start, end)
             if not any(a < end and start < b for a, _, b in known) and novelty(text, start, end) >= MIN_NOVELTY:
@@ -155,12 +161,9 @@ def redact(text: str | None) -> str | None:
     return "".join([*out, text[done:]]) if out else text
 
 
-def redacted(text: Column) -> Column:
-    """A text column without its secrets."""
-    @F.pandas_udf("string")
-    def cleaned(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action="ignore")
-    return cleaned(text)
+def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with a mark in place of each secret in their texts."""
+    return with_text_column(docs, T.StructField(text_col, T.StringType()), lambda texts: [redact(text) for text in texts], text_col)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,12 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rentwise.llm.words import text_blocks
+from rentwise.llm.words import text_blocks, with_text_column
 from rentwise.sources.scratch import materialize
 from rentwise.sources.tables import read_table
 
@@ -125,12 +125,9 @@ class ToxicityModel:
     def score(self, total: np.ndarray, length: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * total / length ** self.length_power, -30, 30)))
 
-    def column(self, text: Column) -> Column:
-        """The score of a text column."""
-        @F.pandas_udf("double")
-        def scored(texts: pd.Series) -> pd.Series:
-            return pd.Series(self.score(*self.sums(texts)))
-        return scored(text)
+    def scored(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """``docs`` with the score of each text in a column ``name``."""
+        return with_text_column(docs, T.StructField(name, T.DoubleType()), lambda texts: self.score(*self.sums(texts)))
 
 
 def _document_counts(texts: DataFrame) -> DataFrame:
@@ -226,5 +223,5 @@ def fit_from_tables(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document of the ``documents`` table, and whether it is called toxic."""
     model = fit_from_tables(spark, data_dir)
-    scored = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), model.column(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
+    scored = model.scored(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= CUTOFF).cast("int").alias("predicted"))

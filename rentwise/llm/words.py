@@ -6,12 +6,15 @@ form feed and carriage return, unless other separators are given. Equal words ha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 BLOCK_BYTES = 1 << 20
 
@@ -73,6 +76,18 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             first = last
 
 
+def with_text_column(df: DataFrame, field: T.StructField, compute: Callable[[list[str | None]], list], column: str = "text") -> DataFrame:
+    """``df`` with a column that ``compute`` makes of the texts, in place of one of that name; a task holds one block of texts at a time."""
+    kept = [f for f in df.schema if f.name != field.name]
+
+    def computed(batches):
+        for block in text_blocks(batches, column):
+            made = pa.array(compute(block.column(column).to_pylist()), to_arrow_type(field.dataType))
+            yield pa.RecordBatch.from_arrays([*(block.column(f.name) for f in kept), made], [*(f.name for f in kept), field.name])
+
+    return df.mapInArrow(computed, T.StructType([*kept, field])).select([*df.columns] + [field.name] * (field.name not in df.columns))
+
+
 class Texts(NamedTuple):
     """Bytes of several texts, one after the other, and their words."""
 
