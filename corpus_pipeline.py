@@ -22,17 +22,19 @@ from rentwise.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't call toxic."""
     model = fit_from_tables(spark, sf_dir)
-    return docs.where(model.column(F.col("text")) < CUTOFF)
+    return model.scored(docs, "toxicity_score").where(F.col("toxicity_score") < CUTOFF).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id, and of several with that id the smallest row."""
     groups = near_duplicate_groups(docs)
     dropped = materialize(groups.where("not kept").select("doc_id").distinct(), "dropped")
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     if repeated:
-        kept = kept.where("doc_id is null").unionByName(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+        smallest = F.min(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("row")
+        single = kept.where("doc_id is not null").groupBy(F.col("doc_id").alias("own")).agg(smallest).select("row.*").select(docs.columns)
+        kept = kept.where("doc_id is null").unionByName(single)
     return kept
 
 
@@ -44,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with a mark in place of each secret."""
-    return docs.withColumn("text", redacted(F.col("text"))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return redacted(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
