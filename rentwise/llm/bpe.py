@@ -38,8 +38,8 @@ from rentwise.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Pieces of more bytes than this are merged one at a time.
 WIDEST_ROW = 1024
-#: Longer texts are cut up, before a word, so that their pieces are not all held at once.
-SEGMENT = 1 << 20
+#: Texts are encoded in blocks of this many bytes. Longer ones are cut up before a word.
+SEGMENT = 1 << 22
 
 _NO_PAIR = np.int32(np.iinfo(np.int32).max)
 _PAD = np.int32(-1)
@@ -120,7 +120,6 @@ class ByteBpe:
         self.tokens = pa.array(sorted(ranks, key=ranks.__getitem__), pa.binary())
         self.ids = np.array(sorted(ranks.values()), np.int32)
         self.rank_of = ranks
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[a], ranks[b], rank) for token, rank in ranks.items() for k in range(1, len(token))
                  if (a := token[:k]) in ranks and (b := token[k:]) in ranks]
@@ -217,9 +216,12 @@ class ByteBpe:
             return self._encode_block(texts)
         return [np.concatenate([self._encode_block([part])[0] for part in _segments(text)]) for text in texts]
 
-    def decode(self, ids: list[int] | None) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.bytes_of.__getitem__, ids or ()))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        taken = self.tokens.take(pa.array(np.searchsorted(self.ids, ids.flatten().to_numpy())))
+        _, ends, data = taken.buffers()
+        edges = np.frombuffer(ends, np.int32)[np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(edges.astype(np.int32)), data])
 
 
 @lru_cache
@@ -239,7 +241,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, *, id_col: s
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def encoded(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=SEGMENT):
             ids = load_vocabulary(path).encode(block.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
@@ -255,8 +257,7 @@ def decode_ids(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                texts = [load_vocabulary(path).decode(ids) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, load_vocabulary(path).decode(part.column("ids"))], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from made_up import prose
@@ -37,7 +38,7 @@ def test_ids_match_the_library(vocabulary, reference, monkeypatch):
     texts = odd_texts()
     want = [reference.encode_ordinary(text) for text in texts]
     assert [ids.tolist() for ids in vocabulary.encode(texts)] == want
-    assert [vocabulary.decode(ids) for ids in want] == [text.encode() for text in texts]
+    assert vocabulary.decode(pa.array([None, *want], pa.list_(pa.int32()))).to_pylist() == [b"", *(text.encode() for text in texts)]
     monkeypatch.setattr(bpe, "SEGMENT", 50)     # long texts are cut up
     monkeypatch.setattr(bpe, "WIDEST_ROW", 16)  # long pieces take the heap
     assert [ids.tolist() for ids in vocabulary.encode(texts)] == want
