@@ -160,7 +160,7 @@ def test_rare_merge_and_one_hot(spark):
     stats = encoding.collect_stats(df, ["lvl"])["lvl"]
     assert stats.rare() == ["b"]
     frequent, levels = encoding.rare_one_hot_levels(stats)
-    assert frequent == ["a"] and levels == ["Other", "a"]
+    assert frequent == ["a", "nan"] and levels == ["Other", "a", "nan"]     # 12 nulls are a frequent level
     plain = df.select(*encoding.one_hot_exprs(F.col("lvl"), "lvl", stats.levels))
     assert plain.columns == ["lvl_a", "lvl_b"]
     assert plain.where("lvl_a = 0 and lvl_b = 0").count() == 12
