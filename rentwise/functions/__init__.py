@@ -17,6 +17,7 @@ from rentwise.functions.geo import (
     DISTANCE_BANDS,
     distance_band,
     haversine_km,
+    km_between,
 )
 from rentwise.functions.price import parse_price
 from rentwise.functions.tiers import TIER_LABELS, price_tier
@@ -34,6 +35,7 @@ __all__ = [
     "host_age_years",
     "host_tenure_days",
     "host_type",
+    "km_between",
     "ordinal_map",
     "parse_amenities",
     "parse_iso_date",

@@ -12,4 +12,5 @@ Modules:
   frequency encodings and the two automatic encoding policies.
 * ``reports`` - price reports by tier, distance band, amenity and host type.
 * ``models`` - train / validation split, tree ensembles, metrics and importances.
+* ``nearest`` - the nearest rows of another table, by distance on the globe.
 """
