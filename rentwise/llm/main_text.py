@@ -5,7 +5,8 @@ being called content and one for being called boilerplate, from the elements it
 is in, their class and id words, its length and how much of it is links. Neighbouring blocks, and
 blocks of the same element, pay for being labelled differently. The labelling with the
 lowest total cost is the minimum cut of the graph whose terminal capacities are
-the costs, and is found with augmenting paths.
+the costs, and is found with augmenting paths. On long pages, blocks with at most two
+open neighbours are first replaced by an edge between these, which leaves the cut as it is.
 
 Class and id words only lean a block towards boilerplate, since layouts are named
 after their parts too ("has-sidebar"): a long text without links outweighs one such
@@ -30,6 +31,7 @@ from rentwise.sources.tables import read_table
 BOILERPLATE = 12.0  # cost of a block as content in an element that is never content
 NAMED = 4.0         # the same for each element around it with a boilerplate word as its class or id
 SMOOTHNESS = 1.0    # between neighbouring blocks, and again between blocks of one element
+FLOW_BLOCKS = 60    # the flow is computed over at most so many open blocks, where the page's elements are nested
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -143,7 +145,36 @@ def minimum_cut(leans: list[float], edges: dict[int, dict[int, float]]) -> list[
             room[b][a] = room[b].get(a, 0.0) + flow
 
 
-def label_blocks(blocks: list[tuple[str, int, float]], smoothness: float = SMOOTHNESS) -> list[bool]:
+def contract_chains(leans: list[float], edges: dict[int, dict[int, float]], nodes: set[int], limit: int) -> list[tuple[int, dict[int, float]]]:
+    """Take nodes with at most two neighbours out of a graph until ``limit`` are left, and return them with their edges.
+
+    Whatever its neighbours' labels, a node takes the cheaper one. That cost is the
+    same as changed leans of the neighbours and an edge between them. Elements are nested, so
+    the edges of a page never cross, and such a node is always left.
+    """
+    taken, queue = [], deque(sorted(nodes))
+    while queue and len(nodes) > limit:
+        k = queue.popleft()
+        if k not in nodes or len(edges[k]) > 2:
+            continue
+        lean, near = leans[k], edges.pop(k)
+        nodes.discard(k)
+        taken.append((k, near))
+        (a, to_a), (b, to_b) = [*near.items(), (None, 0.0), (None, 0.0)][:2]
+        both, neither = min(lean, to_a + to_b), min(lean + to_a + to_b, 0.0)
+        only_a, only_b = min(lean + to_b, to_a), min(lean + to_a, to_b)
+        link = max(0.0, (only_a + only_b - both - neither) / 2)
+        for end, other, alone in ((a, b, only_a), (b, a, only_b)):
+            if end is not None:
+                del edges[end][k]
+                leans[end] += alone - neither - link
+                if other is not None and link:
+                    edges[end][other] = edges[end].get(other, 0.0) + link
+                queue.append(end)
+    return taken
+
+
+def label_blocks(blocks: list[tuple[str, int, float]], smoothness: float = SMOOTHNESS, flow_blocks: int = FLOW_BLOCKS) -> list[bool]:
     """Whether each block is content, at the lowest total cost."""
     edges: dict[int, dict[int, float]] = defaultdict(dict)
     last_of: dict[int, int] = {}
@@ -164,10 +195,14 @@ def label_blocks(blocks: list[tuple[str, int, float]], smoothness: float = SMOOT
                 if near in open_nodes:
                     leans[near] += -weight if fixed[k] else weight
                     queue.append(near)
-    rest = sorted(open_nodes)
-    number = {k: i for i, k in enumerate(rest)}
-    cut = minimum_cut([leans[k] for k in rest], {number[k]: {number[n]: w for n, w in edges[k].items() if n in number} for k in rest}) if rest else []
-    return [fixed[k] if k in fixed else cut[number[k]] for k in range(len(blocks))]
+    among = {k: {near: w for near, w in edges[k].items() if near in open_nodes} for k in open_nodes}
+    taken = contract_chains(leans, among, open_nodes, flow_blocks)
+    number = {k: i for i, k in enumerate(sorted(open_nodes))}
+    cut = minimum_cut([leans[k] for k in number], {number[k]: {number[n]: w for n, w in among[k].items()} for k in number}) if number else []
+    labels = fixed | {k: cut[i] for k, i in number.items()}
+    for k, near in reversed(taken):
+        labels[k] = leans[k] + sum(-w if labels[n] else w for n, w in near.items()) < -1e-9
+    return [labels[k] for k in range(len(blocks))]
 
 
 def extract_text(page: str | None) -> str:
