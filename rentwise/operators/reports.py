@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.operators.stats import column_counts, column_quantiles, grouped_quantiles, pearson, q
+from rentwise.functions import price_tier
+from rentwise.operators.stats import (
+    column_counts,
+    column_quantiles,
+    counted_quantiles,
+    grouped_quantiles,
+    pearson,
+    q,
+    value_counts,
+)
+from rentwise.sources.scratch import materialize
 
 
 def price_stats_by(df: DataFrame, group_col: str, price: str = "price", std: bool = False) -> DataFrame:
@@ -23,6 +33,21 @@ def price_stats_by(df: DataFrame, group_col: str, price: str = "price", std: boo
     return moments.join(medians, group_col, "left").select(*cols)
 
 
+def price_stats_by_tier(df: DataFrame, price: str = "price") -> DataFrame:
+    """Mean, interpolated median and count of non-null prices per ``tier``, cut at the quartiles of all of them.
+
+    A price's tier depends on nothing but the price, so one scan that counts the
+    distinct prices gives the quartiles and all statistics.
+    """
+    counts = materialize(value_counts(df.select(F.lit("all").alias("rows"), q(price).alias("__p")), ["rows"], "__p"), "price-counts")
+    cuts = counted_quantiles(counts, ["rows"], [0.25, 0.5, 0.75]).first()
+    tiers = counts.select(price_tier("__value", *(cuts["qs"] if cuts else [None] * 3)).alias("tier"), "__value", "__rows")
+    total = F.sum("__rows")
+    means = tiers.groupBy("tier").agg((F.sum(F.col("__value") * F.col("__rows")) / total).alias("mean_price"), total.alias("count"))
+    medians = counted_quantiles(tiers, ["tier"], [0.5]).select("tier", F.col("qs")[0].alias("median_price"))
+    return means.join(medians, "tier").select("tier", "mean_price", "median_price", "count")
+
+
 def ordered_by_labels(spark: SparkSession, stats: DataFrame, key: str, labels: list[tuple[str, int]],
                       order_name: str) -> DataFrame:
     """Report rows in a fixed label order; labels with no rows appear with count 0 and null statistics."""

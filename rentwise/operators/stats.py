@@ -112,6 +112,13 @@ def value_counts(df: DataFrame, key_cols: list[str], value: str) -> DataFrame:
             .groupBy(*key_cols, "__value").agg(F.count(F.lit(1)).alias("__rows")))
 
 
+def counted_quantiles(counted: DataFrame, key_cols: list[str], probs: list[float],
+                      buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+    """(keys..., ``qs``) from stored value counts, by the method that fits the key with the most distinct values."""
+    widest = counted.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
+    return (percentile_quantiles if widest <= buffer_limit else rank_quantiles)(counted, key_cols, probs)
+
+
 def percentile_quantiles(counted: DataFrame, key_cols: list[str], probs: list[float]) -> DataFrame:
     """(keys..., ``qs``) from value counts, with each key's distinct values in one aggregation buffer."""
     wanted = F.array(*[F.lit(float(p)) for p in probs])
@@ -162,8 +169,8 @@ def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value"
     Ties go to the smallest value (binary order, which is code-point order for
     text). Values are counted by a 128-bit fingerprint (two seeded 64-bit
     hashes) plus their length, so only fingerprints are shuffled, never long
-    texts. The top value itself is then read back: when every value occurs
-    once it is the key's plain minimum (a partial aggregate); otherwise the
+    texts; their counts are stored once. The top values are then read back in a second scan:
+    where every value occurs once it is the key's plain minimum (a partial aggregate); elsewhere the
     rows whose fingerprint has the top count are matched against the
     candidate fingerprints, broadcast when their number is below
     ``broadcast_limit``.
@@ -173,7 +180,7 @@ def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value"
           F.length(v).alias("__len")]
     hashed = long_df.where(v.isNotNull()).select(*key_cols, value_col, *fp)
     fp_cols = ["__h1", "__h2", "__len"]
-    counted = hashed.groupBy(*key_cols, *fp_cols).agg(F.count(F.lit(1)).alias("cnt"))
+    counted = materialize(hashed.groupBy(*key_cols, *fp_cols).agg(F.count(F.lit(1)).alias("cnt")), "text-counts")
     stats = counted.groupBy(*key_cols).agg(F.sum("cnt").alias("count"), F.count(F.lit(1)).alias("unique"),
                                            F.max("cnt").alias("freq")).collect()
     spark = long_df.sparkSession
@@ -183,22 +190,12 @@ def top_values(long_df: DataFrame, key_cols: list[str], value_col: str = "value"
     stats_df = spark.createDataFrame([tuple(r) for r in stats], schema)
     if not stats:
         return stats_df.withColumn("top", F.lit(None).cast("string")).select(*key_cols, "count", "unique", "top", "freq")
-    singles = [tuple(r[c] for c in key_cols) for r in stats if r["freq"] == 1]
-    repeated = [tuple(r[c] for c in key_cols) for r in stats if r["freq"] > 1]
-    tops = []
-    if singles:
-        keys = spark.createDataFrame(singles, T.StructType(key_fields))
-        tops.append(hashed.join(F.broadcast(keys), key_cols).groupBy(*key_cols)
-                    .agg(F.min(value_col).alias("top")))
-    if repeated:
-        want = stats_df.where(F.col("freq") > 1).select(*key_cols, "freq")
-        cands = (counted.join(F.broadcast(want), key_cols).where(F.col("cnt") == F.col("freq"))
-                 .select(*key_cols, *fp_cols))
-        n_cands = cands.count()
-        side = F.broadcast(cands) if n_cands <= broadcast_limit else cands
-        tops.append(hashed.join(side, [*key_cols, *fp_cols]).groupBy(*key_cols)
-                    .agg(F.min(value_col).alias("top")))
-    top_df = tops[0] if len(tops) == 1 else tops[0].unionByName(tops[1])
+    cands = (counted.join(F.broadcast(stats_df.where(F.col("freq") > 1).select(*key_cols, "freq")), key_cols)
+             .where(F.col("cnt") == F.col("freq")).select(*key_cols, *fp_cols, F.lit(True).alias("__top")))
+    side = F.broadcast(cands) if cands.count() <= broadcast_limit else cands
+    top_df = (hashed.join(F.broadcast(stats_df.select(*key_cols, "freq")), key_cols)
+              .join(side, [*key_cols, *fp_cols], "left").where((F.col("freq") == 1) | F.col("__top"))
+              .groupBy(*key_cols).agg(F.min(value_col).alias("top")))
     return (stats_df.join(top_df, key_cols, "left")
             .select(*key_cols, "count", "unique", "top", "freq"))
 

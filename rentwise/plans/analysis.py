@@ -50,8 +50,7 @@ def approximate_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tier_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and count of price per price tier, from top to budget; all four tiers present."""
-    df = with_tier(priced(listings(spark, data_dir)), name="tier")
-    stats = reports.price_stats_by(df, "tier")
+    stats = reports.price_stats_by_tier(priced(listings(spark, data_dir)))
     return (reports.ordered_by_labels(spark, stats, "tier", tier_order(), "tier_order")
             .select("tier", "tier_order", "mean_price", "median_price", "count"))
 

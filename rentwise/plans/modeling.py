@@ -433,10 +433,18 @@ def importance_share(imp: list[tuple[str, float]], group: list[str]) -> tuple[fl
     return float(sum(v for _, v in members)), top
 
 
-def derived_feature_importance_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total importance and top member of the six derived features in the boosting model."""
-    model, _, _ = feature_validation_model(spark, data_dir)
-    share, top = importance_share(m.importances(model, VALIDATION_FEATURES), DERIVED_FEATURES)
+def derived_feature_importance_share(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Total importance and top member of the six derived features in the boosting model.
+
+    With ``job_dir``, the ``out_dir`` of an earlier :func:`feature_validation_model_job`,
+    the importances saved there are read and nothing is trained.
+    """
+    if job_dir:
+        saved = spark.read.parquet(f"{job_dir}/importance").collect()   # one row per feature
+        importances = [(r["feature"], r["importance"]) for r in saved]
+    else:
+        importances = m.importances(feature_validation_model(spark, data_dir)[0], VALIDATION_FEATURES)
+    share, top = importance_share(importances, DERIVED_FEATURES)
     return spark.createDataFrame([(share, top)], "share double, top_feature string")
 
 

@@ -154,3 +154,10 @@ def test_price_jobs_write_metrics_and_price_every_row(spark, sf001, tmp_path):
     model, _, held_out = modeling.feature_validation_model(spark, sf001, spec=m.ForestSpec("boosting", 5, 4, bootstrap=False, step_size=0.3))
     predicted = modeling._log_holdout(model, held_out)
     assert predicted.count() == held_out.count() and predicted.where("predicted is null or isnan(predicted)").isEmpty()
+
+
+def test_importance_share_of_an_earlier_run(spark, tmp_path):
+    shares = [(f, 0.5 if f == "dist_to_center" else 0.1 if f in modeling.DERIVED_FEATURES else 0.0) for f in modeling.VALIDATION_FEATURES]
+    spark.createDataFrame(shares, "feature string, importance double").write.parquet(f"{tmp_path}/importance")
+    share, top = modeling.derived_feature_importance_share(spark, "", job_dir=str(tmp_path)).first()
+    assert (round(share, 9), top) == (1.0, "dist_to_center")
