@@ -248,3 +248,10 @@ def test_stacked_box_stats_equal_one_grouping_at_a_time(spark):
              {tuple(r) for r in box_stats(df, "second", F.col("g2")).collect()}
     assert stacked == single
     assert {(r[0], r[1]) for r in stacked} == {("first", "a"), ("first", "b"), ("second", "x"), ("second", "y")}
+
+
+def test_fixed_clip_keeps_nulls_and_other_tables(spark):
+    df = spark.createDataFrame([(1, 20.0), (2, 100.0), (3, 700.5), (4, 9000.0), (5, None)], "id long, area double")
+    clipped = cleaning.FixedClip("area", 100.0, 5000.0).fit(df).transform(df)
+    assert [r.area for r in clipped.orderBy("id").collect()] == [100.0, 100.0, 700.5, 5000.0, None]
+    assert cleaning.FixedClip("area").fit(df).transform(df.select("id")).columns == ["id"]
