@@ -113,6 +113,19 @@ def test_median_leaves_withstand_extreme_prices(spark, sf001):
     assert m.median_error(held_out, predicted="predicted_price") < m.median_error(constant, predicted="predicted_price")
 
 
+def test_leaf_medians_count_equal_labels_before_the_shuffle(spark):
+    """Each leaf gets the lower middle label of its rows, from label counts and not from a buffer of labels."""
+    df = spark.range(4_000).select((F.col("id") % 40).cast("double").alias("x"), (F.col("id") * 7 % 23 + F.col("id") % 40).cast("double").alias("y"))
+    model = m.fit_regressor(df, ["x"], F.col("y"), replace(SMALL, num_trees=3, max_depth=3))
+    medians = m.leaf_medians(model, df, ["x"], F.col("y"), rows_per_partition=700)
+    assert "percentile" not in medians._jdf.queryExecution().toString()
+    labels: dict[tuple[int, int], list[float]] = {}
+    for row in model.transform(df.select(F.col("x").alias("f0"), "y")).select("y", "leaf").collect():
+        for tree, leaf in enumerate(row.leaf):
+            labels.setdefault((tree, int(leaf)), []).append(row.y)
+    assert {(r.tree, r.leaf): r.value for r in medians.collect()} == {k: sorted(v)[(len(v) - 1) // 2] for k, v in labels.items()}
+
+
 def test_saved_model_gives_equal_prices(spark, sf001, tmp_path):
     out = modeling.saved_price_model_job(spark, sf001, str(tmp_path), spec=SMALL)
     rows = out.collect()
