@@ -126,6 +126,10 @@ def test_leaf_medians_count_equal_labels_before_the_shuffle(spark):
     assert {(r.tree, r.leaf): r.value for r in medians.collect()} == {k: sorted(v)[(len(v) - 1) // 2] for k, v in labels.items()}
 
 
+def test_boosting_does_not_store_the_node_of_each_row():
+    assert not m.regressor(m.FEATURE_BOOSTING).getCacheNodeIds()
+
+
 def test_saved_model_gives_equal_prices(spark, sf001, tmp_path):
     out = modeling.saved_price_model_job(spark, sf001, str(tmp_path), spec=SMALL)
     rows = out.collect()
